@@ -1,0 +1,7 @@
+"""DuckDB statements that state what each query returns, for checking the Spark jobs."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
