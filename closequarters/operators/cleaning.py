@@ -102,19 +102,24 @@ def course_change(
     )
 
 
+def track_points(reports: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Valid reports inside the study area (box, or circle if set) with resolved heading."""
+    area = settings.area
+    test = in_area_circle(area) if settings.radius_geofence else in_area_box(area)
+    return resolve_heading(keep_valid(reports, test))
+
+
 def clean_tracks(
     reports: DataFrame,
     settings: Settings = DEFAULT,
     order_keys: Sequence[str] = ("report_id",),
 ) -> DataFrame:
-    """Typed reports to track points inside the study area (box, or circle if set).
+    """Typed reports to track points with course change.
 
-    Keeps the internal slice column; `public_tracks` drops it.
+    Keeps internal columns (time slice, previous time and speed); `public_tracks`
+    drops them.
     """
-    area = settings.area
-    test = in_area_circle(area) if settings.radius_geofence else in_area_box(area)
-    kept = resolve_heading(keep_valid(reports, test))
-    return course_change(kept, settings, order_keys)
+    return course_change(track_points(reports, settings), settings, order_keys)
 
 
 def public_tracks(tracks: DataFrame, id_cols: Sequence[str] = ("report_id",)) -> DataFrame:

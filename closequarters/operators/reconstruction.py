@@ -35,24 +35,25 @@ def encounter_sides(encounters: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
 
 def encounter_tracks(
-    tracks: DataFrame,
+    points: DataFrame,
     encounters: DataFrame,
     settings: Settings = DEFAULT,
     scope: Sequence[str] = (),
-    keep: Sequence[str] = (),
+    order_keys: Sequence[str] = ("report_id",),
 ) -> DataFrame:
     """Each encounter side's track points with ts within ts_a ± half window, ends included.
 
-    An interval join: each side row is replicated to the track time slices its
-    window touches (one or two) and equi-joined on (vessel, slice), the keys the
-    track points are already partitioned by, then the exact window is applied.
-    A vessel with very many reports is thus spread over its slices.
-    `keep` names extra track columns to carry.
+    `points` are track points (course change is not needed here). An interval
+    join: each side row is replicated to the time slices its window touches (one
+    or two) and equi-joined on (vessel, slice), then the exact window is applied,
+    so a vessel with very many reports is spread over its slices. sog_delta is
+    the speed change from the previous point of the same excerpt, ordered by ts
+    and `order_keys`; an excerpt spans only the window, which bounds its size.
     """
     half = settings.reconstruction.half_window_s
     chunk = settings.track_chunk_s
-    if SLICE not in tracks.columns:
-        tracks = tracks.withColumn(SLICE, epoch_bucket("ts", chunk))
+    if SLICE not in points.columns:
+        points = points.withColumn(SLICE, epoch_bucket("ts", chunk))
     lo = _seconds("ts_a") - half
     hi = _seconds("ts_a") + half
     sides = encounter_sides(encounters, scope).withColumn(
@@ -61,7 +62,7 @@ def encounter_tracks(
         *scope, "encounter_id", "side", "mmsi", SLICE,
         F.timestamp_seconds(lo).alias("_lo"), F.timestamp_seconds(hi).alias("_hi"),
     )
-    t = tracks.alias("t")
+    t = points.alias("t")
     s = sides.alias("s")
     keys = [*scope, "mmsi", SLICE]
     cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys] + [
@@ -72,15 +73,14 @@ def encounter_tracks(
         on = on & c
     joined = t.join(s, on, "inner")
     cols = [c for c in EXCERPT_COLUMNS if c not in ("encounter_id", "side")]
-    return joined.select(
+    extra = [k for k in order_keys if k not in cols]
+    excerpts = joined.select(
         *[F.col(f"s.{c}") for c in scope],
         F.col("s.encounter_id"), F.col("s.side"),
-        *[F.col(f"t.{c}") for c in cols],
-        *[F.col(f"t.{c}") for c in keep],
-        # the previous track point lies in the excerpt only if it is not before the window
-        F.when(F.col("t.prev_ts") >= F.col("s._lo"), F.col("t.sog") - F.col("t.prev_sog")).alias("sog_delta")
-        if "prev_ts" in tracks.columns else F.lit(None).cast("double").alias("sog_delta"),
+        *[F.col(f"t.{c}") for c in [*cols, *extra]],
     )
+    w = Window.partitionBy(*scope, "encounter_id", "side").orderBy("ts", *order_keys)
+    return excerpts.withColumn("sog_delta", F.col("sog") - F.lag("sog").over(w))
 
 
 def ordered_tracks(excerpts: DataFrame, order_keys: Sequence[str] = ("report_id",), scope: Sequence[str] = ()) -> DataFrame:
@@ -273,7 +273,11 @@ RECONSTRUCTION_COLUMNS = [
 
 
 def reconstruct_encounters(
-    tracks: DataFrame, encounters: DataFrame, settings: Settings = DEFAULT, scope: Sequence[str] = ()
+    points: DataFrame,
+    encounters: DataFrame,
+    settings: Settings = DEFAULT,
+    scope: Sequence[str] = (),
+    order_keys: Sequence[str] = ("report_id",),
 ) -> DataFrame:
     """Per encounter: excerpt sizes, closest point of approach and each side's deceleration.
 
@@ -282,7 +286,7 @@ def reconstruct_encounters(
     `encounters` so callers can project what they report.
     """
     keys = [*scope, "encounter_id"]
-    excerpts = encounter_tracks(tracks, encounters, settings, scope)
+    excerpts = encounter_tracks(points, encounters, settings, scope, order_keys)
     merged = merge_same_time(excerpts, scope)
     per_side = merged.groupBy(*keys).agg(
         F.sum(F.when(F.col("side") == "a", F.col("reports")).otherwise(F.lit(0))).alias("n_a"),

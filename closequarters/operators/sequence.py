@@ -29,14 +29,14 @@ def previous_value(
     slice of the first order column). NULL for the first row of a sequence.
     """
     parts = [*keys, slice_col]
-    # one shuffle on (keys, slice) feeds both the window and the per-slice summary
-    base = df.repartition(*parts)
     w = Window.partitionBy(*parts).orderBy(*order)
     within = (
-        base.withColumn("_prev_in_slice", F.lag(value).over(w))
+        df.withColumn("_prev_in_slice", F.lag(value).over(w))
         .withColumn("_first_in_slice", F.lag(F.lit(1)).over(w).isNull())
     )
-    last_per_slice = base.groupBy(*parts).agg(F.max_by(value, F.struct(*order)).alias("_last_value"))
+    # grouped directly, so each map task reduces its rows to one per slice before
+    # the shuffle; only the summary is exchanged
+    last_per_slice = df.groupBy(*parts).agg(F.max_by(value, F.struct(*order)).alias("_last_value"))
     carried = last_per_slice.select(
         *parts, F.lag("_last_value").over(Window.partitionBy(*keys).orderBy(slice_col)).alias("_carried")
     )

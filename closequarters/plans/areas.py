@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from closequarters.config import DEFAULT, METRES_PER_DEGREE_LAT, METRES_PER_NM, Settings
 from closequarters.functions.geo import haversine_m, utc_day
-from closequarters.operators.cleaning import course_change, in_box, resolve_heading, valid_mmsi, valid_speed
+from closequarters.operators.cleaning import in_box, resolve_heading, valid_mmsi, valid_speed
 from closequarters.operators.pairing import PairBox
-from closequarters.plans.incidents import incident_report_from_tracks
+from closequarters.plans.incidents import incident_report_from_points
 from closequarters.sources.tables import broadcast_if_small
 
 # Size of the coarse cells that route reports to the areas overlapping them, degrees.
@@ -94,6 +94,5 @@ def incident_report_by_area(reports: DataFrame, areas: DataFrame, settings: Sett
     inside = inside.withColumn(
         "_pair_lon", F.lit(pair_m) / (F.lit(METRES_PER_DEGREE_LAT) * F.cos(F.radians("center_lat")))
     ).select(*reports.columns, "area_id", "_pair_lon")
-    tracks = course_change(resolve_heading(inside), settings, scope=["area_id"])
     box = PairBox(F.lit(pair_m / METRES_PER_DEGREE_LAT), F.col("_pair_lon"))
-    return incident_report_from_tracks(tracks, settings, k=None, scope=["area_id"], box=box)
+    return incident_report_from_points(resolve_heading(inside), settings, k=None, scope=["area_id"], box=box)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.config import DEFAULT, Settings
-from closequarters.operators.cleaning import clean_tracks
+from closequarters.operators.cleaning import course_change, track_points
 from closequarters.operators.pairing import PairBox, closest_encounters, closest_per_pair, verified_encounters
 from closequarters.operators.reconstruction import reconstruct_encounters
+from closequarters.plans.storage import materialize
 
 INCIDENT_COLUMNS = [
     "encounter_id", "mmsi_a", "mmsi_b", "name_a", "name_b", "match_ts", "match_sep_m", "cpa_ts", "cpa_sep_m",
@@ -18,33 +19,42 @@ INCIDENT_COLUMNS = [
 ]
 
 
-def incidents(tracks: DataFrame, chosen: DataFrame, settings: Settings = DEFAULT, scope: Sequence[str] = ()) -> DataFrame:
+def incidents(points: DataFrame, chosen: DataFrame, settings: Settings = DEFAULT, scope: Sequence[str] = (),
+              order_keys: Sequence[str] = ("report_id",)) -> DataFrame:
     """Reconstruct the chosen encounters (one row each) and shape them as incidents."""
-    rec = reconstruct_encounters(tracks, chosen, settings, scope)
+    rec = reconstruct_encounters(points, chosen, settings, scope, order_keys)
     renamed = {"match_ts": F.col("ts_a"), "match_sep_m": F.col("sep_m")}
     return rec.select(*scope, *[renamed.get(c, F.col(c)).alias(c) for c in INCIDENT_COLUMNS])
 
 
-def incident_report_from_tracks(
-    tracks: DataFrame,
+def choose_encounters(encounters: DataFrame, settings: Settings = DEFAULT, k: int | None = 1,
+                      scope: Sequence[str] = ()) -> DataFrame:
+    """The k closest verified encounters, or with k=None the closest of every vessel pair.
+
+    The choice is checkpointed: the reconstruction reads it several times, and
+    this keeps the pairing join to a single run. With k set the result has at most
+    k rows, a proven bound, and is broadcast to the track lookup.
+    """
+    if k is None:
+        return materialize(closest_per_pair(encounters, scope))
+    if scope:
+        raise ValueError("top-k incidents are defined over a single study area")
+    chosen = materialize(closest_encounters(encounters, k))
+    return F.broadcast(chosen) if k <= settings.broadcast_max_rows else chosen
+
+
+def incident_report_from_points(
+    points: DataFrame,
     settings: Settings = DEFAULT,
     k: int | None = 1,
     scope: Sequence[str] = (),
     box: PairBox | None = None,
+    order_keys: Sequence[str] = ("report_id",),
 ) -> DataFrame:
-    """Incidents of the k closest verified encounters (k=None: one per vessel pair).
-
-    With k set, the chosen encounters are at most k rows, a proven bound, and are
-    broadcast to the track lookup; otherwise the lookup is a shuffle join.
-    """
-    enc = verified_encounters(tracks, settings, scope, box)
-    if k is None:
-        chosen = closest_per_pair(enc, scope)
-    else:
-        if scope:
-            raise ValueError("top-k incidents are defined over a single study area")
-        chosen = F.broadcast(closest_encounters(enc, k)) if k <= settings.broadcast_max_rows else closest_encounters(enc, k)
-    return incidents(tracks, chosen, settings, scope)
+    """Incidents from track points: course change, pairing, choice, reconstruction."""
+    tracks = course_change(points, settings, order_keys, scope)
+    chosen = choose_encounters(verified_encounters(tracks, settings, scope, box), settings, k, scope)
+    return incidents(points, chosen, settings, scope, order_keys)
 
 
 def incident_report(
@@ -58,5 +68,4 @@ def incident_report(
     k=1 reconstructs the single closest encounter; k=None every vessel pair's
     closest encounter. No encounter gives an empty result with every column.
     """
-    tracks = clean_tracks(reports, settings, order_keys)
-    return incident_report_from_tracks(tracks, settings, k)
+    return incident_report_from_points(track_points(reports, settings), settings, k, order_keys=order_keys)

@@ -40,16 +40,22 @@ def _per_pair(spark: SparkSession, folder: str, settings: Settings = DEFAULT) ->
     return pairing.closest_per_pair(_verified(spark, folder, settings))
 
 
+def _chosen(spark: SparkSession, folder: str, settings: Settings = DEFAULT):
+    """Track points and the checkpointed closest encounter of every vessel pair."""
+    points = cleaning.track_points(_reports(spark, folder, settings), settings)
+    tracks = cleaning.course_change(points, settings)
+    chosen = incident_plans.choose_encounters(pairing.verified_encounters(tracks, settings), settings, k=None)
+    return points, chosen
+
+
 def _excerpts(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    tracks = _tracks(spark, folder, settings)
-    chosen = pairing.closest_per_pair(pairing.verified_encounters(tracks, settings))
-    return reconstruction.encounter_tracks(tracks, chosen, settings)
+    points, chosen = _chosen(spark, folder, settings)
+    return reconstruction.encounter_tracks(points, chosen, settings)
 
 
 def _profile_parts(spark: SparkSession, folder: str, settings: Settings = DEFAULT):
-    tracks = _tracks(spark, folder, settings)
-    chosen = pairing.closest_per_pair(pairing.verified_encounters(tracks, settings))
-    excerpts = reconstruction.encounter_tracks(tracks, chosen, settings)
+    points, chosen = _chosen(spark, folder, settings)
+    excerpts = reconstruction.encounter_tracks(points, chosen, settings)
     merged = reconstruction.merge_same_time(excerpts)
     return chosen, excerpts, merged
 
@@ -251,9 +257,8 @@ def track_endpoints_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconstruct_encounters_job(spark: SparkSession, folder: str) -> DataFrame:
     """Closest point of approach and deceleration of every encounter."""
-    tracks = _tracks(spark, folder)
-    chosen = pairing.closest_per_pair(pairing.verified_encounters(tracks))
-    return reconstruction.reconstruct_encounters(tracks, chosen).select(*reconstruction.RECONSTRUCTION_COLUMNS)
+    points, chosen = _chosen(spark, folder)
+    return reconstruction.reconstruct_encounters(points, chosen).select(*reconstruction.RECONSTRUCTION_COLUMNS)
 
 
 # ---- end to end ----------------------------------------------------------------------------------
@@ -340,9 +345,8 @@ def write_incident_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     The tracks table is written first and the later steps read it, so the
     cleaning runs once and the lineage is cut at a table.
     """
-    tracks_path = shared_folder(spark, "tables/tracks")
-    tracks = replace_table(_tracks(spark, folder), tracks_path)
+    tracks = replace_table(_tracks(spark, folder), shared_folder(spark, "tables/tracks"))
     verified = replace_table(pairing.verified_encounters(tracks), shared_folder(spark, "tables/encounters"))
-    chosen = pairing.closest_per_pair(verified)
+    chosen = incident_plans.choose_encounters(verified, k=None)
     result = incident_plans.incidents(tracks, chosen)
     return replace_table(result, shared_folder(spark, "tables/incidents"))

@@ -10,18 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 SUBFOLDER = "closequarters"
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A folder for `name` under the cluster's shared checkpoint directory.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's shared checkpoint directory (`spark.checkpoint.dir`).
 
-    The location comes from `spark.checkpoint.dir`. Only a local session without
-    one gets a fresh private folder, which is then also set as its checkpoint dir.
+    Only a local session without one gets a fresh private folder, which is then
+    set as its checkpoint directory; a cluster session without one is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="closequarters-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint directory and cut its lineage.
+
+    Used for small intermediate results that a plan reads several times (the
+    chosen encounters), so the pairing join runs once, and survives executor loss.
+    """
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A folder for `name` under the cluster's shared checkpoint directory."""
+    base = checkpoint_base(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, SUBFOLDER, name)
