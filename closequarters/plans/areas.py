@@ -10,6 +10,7 @@ from closequarters.functions.geo import haversine_m, utc_day
 from closequarters.operators.cleaning import in_box, resolve_heading, valid_mmsi, valid_speed
 from closequarters.operators.pairing import PairBox
 from closequarters.plans.incidents import incident_report_from_points
+from closequarters.plans.storage import stage
 from closequarters.sources.tables import broadcast_if_small
 
 # Size of the coarse cells that route reports to the areas overlapping them, degrees.
@@ -95,4 +96,5 @@ def incident_report_by_area(reports: DataFrame, areas: DataFrame, settings: Sett
         "_pair_lon", F.lit(pair_m) / (F.lit(METRES_PER_DEGREE_LAT) * F.cos(F.radians("center_lat")))
     ).select(*reports.columns, "area_id", "_pair_lon")
     box = PairBox(F.lit(pair_m / METRES_PER_DEGREE_LAT), F.col("_pair_lon"))
-    return incident_report_from_points(resolve_heading(inside), settings, k=None, scope=["area_id"], box=box)
+    points = stage(resolve_heading(inside), "area_track_points")
+    return incident_report_from_points(points, settings, k=None, scope=["area_id"], box=box)

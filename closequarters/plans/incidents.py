@@ -11,7 +11,7 @@ from closequarters.config import DEFAULT, Settings
 from closequarters.operators.cleaning import course_change, track_points
 from closequarters.operators.pairing import PairBox, closest_encounters, closest_per_pair, verified_encounters
 from closequarters.operators.reconstruction import reconstruct_encounters
-from closequarters.plans.storage import materialize
+from closequarters.plans.storage import materialize, stage
 
 INCIDENT_COLUMNS = [
     "encounter_id", "mmsi_a", "mmsi_b", "name_a", "name_b", "match_ts", "match_sep_m", "cpa_ts", "cpa_sep_m",
@@ -67,5 +67,7 @@ def incident_report(
 
     k=1 reconstructs the single closest encounter; k=None every vessel pair's
     closest encounter. No encounter gives an empty result with every column.
+    The typed track points are written once (`stage`), as three passes read them.
     """
-    return incident_report_from_points(track_points(reports, settings), settings, k, order_keys=order_keys)
+    points = stage(track_points(reports, settings), "track_points")
+    return incident_report_from_points(points, settings, k, order_keys=order_keys)

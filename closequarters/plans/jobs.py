@@ -16,7 +16,7 @@ from closequarters.functions.geo import utc_day, vessel_label
 from closequarters.operators import cleaning, pairing, reconstruction, validation
 from closequarters.plans import areas as area_plans
 from closequarters.plans import incidents as incident_plans
-from closequarters.plans.storage import replace_table, shared_folder
+from closequarters.plans.storage import replace_table, shared_folder, stage
 from closequarters.sources import report_files
 from closequarters.sources.reports import parse_reports
 from closequarters.sources.tables import read_table
@@ -42,7 +42,7 @@ def _per_pair(spark: SparkSession, folder: str, settings: Settings = DEFAULT) ->
 
 def _chosen(spark: SparkSession, folder: str, settings: Settings = DEFAULT):
     """Track points and the checkpointed closest encounter of every vessel pair."""
-    points = cleaning.track_points(_reports(spark, folder, settings), settings)
+    points = stage(cleaning.track_points(_reports(spark, folder, settings), settings), "track_points")
     tracks = cleaning.course_change(points, settings)
     chosen = incident_plans.choose_encounters(pairing.verified_encounters(tracks, settings), settings, k=None)
     return points, chosen

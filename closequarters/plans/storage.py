@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,3 +52,15 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet in a fresh folder under the shared checkpoint directory; read it back.
+
+    For typed inputs that a plan reads several times (track points feed the
+    course-change pass, its slice summary and the excerpt lookup): the raw text
+    is parsed once, the typed columns are compact, and the lineage is cut at a
+    table every executor can reach.
+    """
+    spark = df.sparkSession
+    return replace_table(df, shared_folder(spark, f"stage/{name}-{uuid.uuid4().hex}"))
