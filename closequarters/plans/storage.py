@@ -32,9 +32,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used for small intermediate results that a plan reads several times (the
     chosen encounters), so the pairing join runs once, and survives executor loss.
+    Written as a Parquet table in one job: an eager `checkpoint()` of a plan that
+    is not cached would compute it twice (once to count, once to save).
     """
-    checkpoint_base(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = shared_folder(spark, f"stage/materialized-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -63,4 +67,6 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     table every executor can reach.
     """
     spark = df.sparkSession
-    return replace_table(df, shared_folder(spark, f"stage/{name}-{uuid.uuid4().hex}"))
+    path = shared_folder(spark, f"stage/{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
