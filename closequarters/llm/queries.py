@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closequarters.llm import quality_rules
+from closequarters.llm import decontamination, quality_rules, sharding, source_mixing
+from closequarters.llm.words import WHITE_SPACE, split_words, text_or_empty
 from closequarters.plans.storage import materialize
 from closequarters.sources.tables import read_table
 
@@ -24,3 +25,32 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
             (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules",
         )
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is text of benchmark items, and of which."""
+    documents = read_table(spark, folder, "documents")
+    found = decontamination.find_contamination(documents, read_table(spark, folder, "benchmark"), ["doc_id"])
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents to 24 shards of equal row counts."""
+    text = text_or_empty("text")
+    rows = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    return sharding.assign_shards(materialize(rows), 24, ["doc_id", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents so that each source's words meet its weighted target."""
+    words = F.size(split_words(text_or_empty("text"), WHITE_SPACE)).cast("long")
+    rows = materialize(read_table(spark, folder, "documents").select("doc_id", "source", words.alias("size")))
+    return source_mixing.mix_sources(rows, ["doc_id"], "size").select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
