@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closequarters.llm import decontamination, quality_rules, sharding, source_mixing
+from closequarters.llm import decontamination, near_duplicates, quality_rules, sharding, source_mixing
 from closequarters.llm.words import WHITE_SPACE, split_words, text_or_empty
 from closequarters.plans.storage import materialize
 from closequarters.sources.tables import read_table
@@ -54,3 +54,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     words = F.size(split_words(text_or_empty("text"), WHITE_SPACE)).cast("long")
     rows = materialize(read_table(spark, folder, "documents").select("doc_id", "source", words.alias("size")))
     return source_mixing.mix_sources(rows, ["doc_id"], "size").select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), words=3, per_cent=90)
