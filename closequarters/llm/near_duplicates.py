@@ -119,7 +119,8 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     tasks = deal_to_tasks(clusters.join(nodes.select("node", "n"), "node"))
 
     texts = docs.select(F.col(id).cast("long").alias("node"), F.col(text).alias("_n_text"))
-    compared = with_shingles(texts.join(clusters.select("node").distinct(), "node"), "_n_text", words)
+    # Candidates grow with the documents, so this join always shuffles.
+    compared = with_shingles(texts.join(clusters.select("node").distinct().hint("merge"), "node"), "_n_text", words)
 
     def compare(task: pa.Table) -> pa.Table:
         node = task.column("node").to_numpy()
@@ -128,7 +129,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         links = spanning_links(sets, right, per_cent, task.column("component").to_numpy())
         return pa.table({"a": pa.array([node[i] for i, _ in links], pa.int64()), "b": pa.array([node[j] for _, j in links], pa.int64())})
 
-    links = tasks.join(compared.where(F.size("_n_set") > 0), "node").groupBy("task").applyInArrow(compare, "a long, b long")
+    links = tasks.join(compared, "node").groupBy("task").applyInArrow(compare, "a long, b long")
     same_set = nodes.select("digest_a", "digest_b", "node")
     copies = keyed.where("n > 0").join(same_set, ["digest_a", "digest_b"]).where("doc <> node").select(F.col("doc").alias("a"), F.col("node").alias("b"))
     groups = connected_components(links.unionByName(copies))

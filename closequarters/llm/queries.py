@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closequarters.llm import decontamination, near_duplicates, quality_rules, sharding, source_mixing
+from closequarters.llm import decontamination, language_id, near_duplicates, quality_rules, sharding, source_mixing, token_counts
+from closequarters.llm.sampling import fold
 from closequarters.llm.words import WHITE_SPACE, split_words, text_or_empty
 from closequarters.plans.storage import materialize
 from closequarters.sources.tables import read_table
@@ -59,3 +63,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share nine tenths of their three-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), words=3, per_cent=90)
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Count every document's tokens with the byte-level tokenizer in `tokenizer_folder` (default: $TOKENIZER_DIR)."""
+    definition = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(documents, definition).select(
+        "doc_id", F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language with a model that hasn't seen a fifth of them."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", fold("doc_id", 5) == 0)
+    model = language_id.fit_language_model(documents.where("not held_out"))
+    return language_id.identify_languages(documents.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
