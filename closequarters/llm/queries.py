@@ -8,8 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closequarters.llm import decontamination, language_id, near_duplicates, quality_rules, sharding, source_mixing, token_counts
-from closequarters.llm.sampling import fold
+from closequarters.llm import (
+    decontamination, language_id, license_scan, near_duplicates, quality_rules, sharding, source_mixing, token_counts, toxicity,
+)
+from closequarters.llm.sampling import about, fold
 from closequarters.llm.words import WHITE_SPACE, split_words, text_or_empty
 from closequarters.plans.storage import materialize
 from closequarters.sources.tables import read_table
@@ -79,3 +81,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", fold("doc_id", 5) == 0)
     model = language_id.fit_language_model(documents.where("not held_out"))
     return language_id.identify_languages(documents.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity with a model that hasn't seen a third of them."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", fold("doc_id", 3) == 1)
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(fold("doc_id", 3) != 1)
+    chosen = materialize(about(labels.where("toxic in (0, 1)"), "doc_id", toxicity.Fit().max_rows))
+    # The chosen labels are bounded, so the documents need no shuffle to meet them.
+    model = toxicity.fit_toxicity_model(documents.where("not held_out").join(F.broadcast(chosen), "doc_id"))
+    return toxicity.score_toxicity(documents, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notice of every document, if it has one, and where it stands."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return license_scan.scan_licenses(documents).select("doc_id", "license_found.*")
