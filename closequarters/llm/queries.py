@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closequarters.llm import (
-    decontamination, language_id, license_scan, near_duplicates, quality_rules, sharding, source_mixing, token_counts, toxicity,
+    decontamination, language_id, license_scan, near_duplicates, personal_data, quality_rules, sharding, source_mixing,
+    token_counts, toxicity,
 )
 from closequarters.llm.sampling import about, fold
 from closequarters.llm.words import WHITE_SPACE, split_words, text_or_empty
@@ -97,3 +98,12 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The license notice of every document, if it has one, and where it stands."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return license_scan.scan_licenses(documents).select("doc_id", "license_found.*")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the plain personal data of every document, and list it with the mentions that the model adds."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(documents, personal_data.fit_field(documents))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("plain_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("plain_spans"), 256).alias("base_sha256"), listed("all_spans").alias("spans"))

@@ -34,12 +34,12 @@ CACHE = 500_000
 
 @dataclass(frozen=True)
 class Fit:
-    """Settings of the fit; `max_rows` bounds the sample of labelled rows."""
+    """Settings of the fit; `max_rows` bounds the sample of labelled rows. `l1` is divided by the root of their number."""
 
-    max_rows: int = 12_000
-    max_features: int = 6_000
-    steps: int = 400
-    l1: float = 2e-4
+    max_rows: int = 10_000
+    max_features: int = 3_000
+    steps: int = 200
+    l1: float = 0.02
     counterfactual: float = 1.0
     swaps: int = 4
 
@@ -120,7 +120,7 @@ def fit_toxicity_model(labelled: DataFrame, id: str = "doc_id", text: str = "tex
         bias_squares += error.sum() ** 2
         step = 0.5 / np.sqrt(squares)
         weights -= step * gradient
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * settings.l1, 0)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * settings.l1 / math.sqrt(len(truth)), 0)
         bias -= 0.5 * error.sum() / math.sqrt(bias_squares)
     return {f: float(weights[i]) for f, i in index.items() if weights[i]}, float(bias)
 
