@@ -22,15 +22,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: Column) -> Column:
+    """Text without white space of any kind around it: files also carry tabs and carriage returns."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def parse_decimal(c) -> Column:
     """Plain decimal text (digits, optional sign, optional fraction) as a double, else NULL."""
-    t = F.trim(_col(c))
+    t = strip(_col(c))
     return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
 
 
 def parse_id(c) -> Column:
     """Text of decimal digits (leading zeros allowed) as a bigint, else NULL."""
-    t = F.trim(_col(c))
+    t = strip(_col(c))
     return F.when(t.rlike(DIGITS_PATTERN), t.try_cast("bigint"))
 
 
@@ -39,6 +44,6 @@ def parse_report_time(c) -> Column:
 
     Impossible dates and times (31/11, 25:61) give NULL as well.
     """
-    t = F.trim(_col(c))
+    t = strip(_col(c))
     parsed = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(REPORT_TIME_FORMAT + " Z"))
     return F.when(t.rlike(REPORT_TIME_PATTERN), parsed)

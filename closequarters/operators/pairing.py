@@ -19,7 +19,7 @@ from closequarters.config import (
     CARGO_KEYWORDS, DEFAULT, TUG_KEYWORDS, WORKBOAT_KEYWORDS, PairingRules, Settings, metres_to_lat_degrees,
     metres_to_lon_degrees,
 )
-from closequarters.functions.geo import contains_any, epoch_bucket, haversine_m
+from closequarters.functions.geo import contains_any, epoch_bucket, haversine_m, utc_day
 
 # Columns each side of a pair carries, in order.
 SIDE_COLUMNS = ["report_id", "mmsi", "name", "ts", "lat", "lon", "sog", "heading", "length_m", "cog_delta"]
@@ -74,6 +74,11 @@ def _prepare(tracks: DataFrame, box: PairBox, rules: PairingRules, extra: Sequen
     )
 
 
+def _roles(if_cargo: str, if_workboat: str) -> Column:
+    """One row per role of the vessel, with the name given for it."""
+    return F.explode(F.array_compact(F.array(F.when(F.col("is_cargo"), if_cargo), F.when(F.col("is_workboat"), if_workboat))))
+
+
 def _renamed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
@@ -112,6 +117,11 @@ def report_pairs(
         build = df.withColumn("_fast", fast)
     else:
         build = df
+    if use_roles:
+        # A pair has a cargo ship and a workboat: meeting by the role that the other side needs,
+        # a vessel's own reports, and vessels of the same role, are never compared.
+        build = build.withColumn("_role", _roles("cargo", "workboat"))
+        probe = probe.withColumn("_role", _roles("workboat", "cargo"))
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     t = rules.bucket_tolerance
     probe = (
@@ -132,6 +142,10 @@ def report_pairs(
         F.abs(F.col("p_lat") - F.col("q_lat")) <= F.col("p__lat_thr"),
         F.abs(F.col("p_lon") - F.col("q_lon")) <= F.col("p__lon_thr"),
     ]
+    if use_roles:
+        cond.append(F.col("p__role") == F.col("q__role"))
+        # Two vessels that both fit both roles meet twice; the first role decides.
+        cond.append((F.col("q__role") == "workboat") | ~(F.col("p_is_cargo") & F.col("q_is_workboat")))
     if use_speed:
         cond.append(F.col("p_mmsi") != F.col("q_mmsi"))
         cond.append(~F.col("q__fast") | (F.col("p_mmsi") < F.col("q_mmsi")))
@@ -262,12 +276,26 @@ def closest_encounters(encounters: DataFrame, k: int | None = 1) -> DataFrame:
 
 def vessel_encounter_summary(encounters: DataFrame) -> DataFrame:
     """Per vessel on either side: encounter rows, distinct partners, least separation, sharp turns."""
-    a = encounters.select(F.col("mmsi_a").alias("mmsi"), F.col("mmsi_b").alias("partner"), "sep_m", "sharp_turn")
-    b = encounters.select(F.col("mmsi_b").alias("mmsi"), F.col("mmsi_a").alias("partner"), "sep_m", "sharp_turn")
-    both = a.unionByName(b)
+    sides = F.array(
+        F.struct(F.col("mmsi_a").alias("mmsi"), F.col("mmsi_b").alias("partner")),
+        F.struct(F.col("mmsi_b").alias("mmsi"), F.col("mmsi_a").alias("partner")),
+    )
+    both = encounters.select(F.inline(sides), "sep_m", "sharp_turn")
     return both.groupBy("mmsi").agg(
         F.count(F.lit(1)).alias("encounter_rows"),
         F.countDistinct("partner").alias("partners"),
         F.min("sep_m").alias("min_sep_m"),
         F.count(F.when(F.col("sharp_turn"), F.lit(1))).alias("sharp_turn_rows"),
     )
+
+
+def encounter_summary_by_day(tracks: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Per UTC day with track points: encounter rows, distinct vessel pairs and least separation.
+
+    A day with traffic but no encounter has counts of 0 and no separation.
+    """
+    days = tracks.select(utc_day("ts").alias("day")).distinct()
+    met = encounters.groupBy(utc_day("ts_a").alias("day")).agg(
+        F.count(F.lit(1)).alias("encounters"), F.countDistinct("mmsi_a", "mmsi_b").alias("pairs"), F.min("sep_m").alias("min_sep_m")
+    )
+    return days.join(met, "day", "left").fillna(0, ["encounters", "pairs"])

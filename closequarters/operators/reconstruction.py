@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from closequarters.config import DEFAULT, Settings
 from closequarters.functions.geo import epoch_bucket, haversine_m
 from closequarters.operators.cleaning import SLICE
+from closequarters.plans.storage import materialize
 
 EXCERPT_COLUMNS = ["encounter_id", "side", "report_id", "mmsi", "ts", "lat", "lon", "sog", "cog", "heading"]
 
@@ -287,7 +288,8 @@ def reconstruct_encounters(
     """
     keys = [*scope, "encounter_id"]
     excerpts = encounter_tracks(points, encounters, settings, scope, order_keys)
-    merged = merge_same_time(excerpts, scope)
+    # Everything below derives from these few rows: written once, the track points are read once.
+    merged = materialize(merge_same_time(excerpts, scope))
     per_side = merged.groupBy(*keys).agg(
         F.sum(F.when(F.col("side") == "a", F.col("reports")).otherwise(F.lit(0))).alias("n_a"),
         F.sum(F.when(F.col("side") == "b", F.col("reports")).otherwise(F.lit(0))).alias("n_b"),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closequarters.config import DEFAULT, METRES_PER_DEGREE_LAT, METRES_PER_NM, Settings
+from closequarters.config import DEFAULT, EARTH_RADIUS_M, METRES_PER_DEGREE_LAT, METRES_PER_NM, Settings
 from closequarters.functions.geo import haversine_m, utc_day
 from closequarters.operators.cleaning import in_box, resolve_heading, valid_mmsi, valid_speed
 from closequarters.operators.pairing import PairBox
@@ -29,15 +31,41 @@ def area_boxes(areas: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def _area_cells(areas: DataFrame, settings: Settings) -> DataFrame:
-    """Areas replicated to the coarse cells their box overlaps, with their geometry."""
+def _circle_bounds(boxes: DataFrame) -> DataFrame:
+    """Replace the flat-earth bounds by ones that enclose the whole circle; longitudes may pass 180 degrees.
+
+    Away from the equator a circle reaches further east and west than the flat-earth box. Around a pole it covers
+    all longitudes.
+    """
+    reach = F.col("radius_nm") * METRES_PER_NM / EARTH_RADIUS_M
+    ratio = F.sin(reach) / F.cos(F.radians("center_lat"))
+    whole = (F.abs(F.radians("center_lat")) + reach >= F.lit(math.pi / 2 - 1e-9)) | (ratio >= 1)
+    lon = F.when(whole, 180.0).otherwise(F.degrees(F.asin(F.when(~whole, ratio)))) + 1e-6
+    lat = F.degrees(reach) + 1e-6
+    return boxes.withColumns({
+        "lat_min": F.col("center_lat") - lat, "lat_max": F.col("center_lat") + lat,
+        "lon_min": F.col("center_lon") - lon, "lon_max": F.col("center_lon") + lon,
+    })
+
+
+def _lon_cell(cell: Column) -> Column:
+    return F.pmod(cell, F.lit(int(360 / AREA_CELL_DEG)))
+
+
+def _area_cells(areas: DataFrame, settings: Settings, circle: bool) -> DataFrame:
+    """Areas replicated to the coarse cells their box (or circle) overlaps, with their geometry."""
     boxes = area_boxes(areas, settings).join(
         areas.select("area_id", "center_lat", "center_lon", "radius_nm"), "area_id"
     )
+    if circle:
+        boxes = _circle_bounds(boxes)
     cell = F.lit(AREA_CELL_DEG)
     cy = F.explode(F.sequence(F.floor(F.col("lat_min") / cell), F.floor(F.col("lat_max") / cell)))
     cells = boxes.withColumn("_acy", cy).withColumn(
-        "_acx", F.explode(F.sequence(F.floor(F.col("lon_min") / cell), F.floor(F.col("lon_max") / cell)))
+        "_acx",
+        F.explode(F.array_distinct(F.transform(
+            F.sequence(F.floor(F.col("lon_min") / cell), F.floor(F.col("lon_max") / cell)), _lon_cell
+        ))),
     )
     return broadcast_if_small(cells, settings.broadcast_max_rows)
 
@@ -49,12 +77,12 @@ def assign_areas(reports: DataFrame, areas: DataFrame, settings: Settings = DEFA
     over all areas; the area side is broadcast only within the row bound.
     """
     cell = F.lit(AREA_CELL_DEG)
-    r = reports.withColumn("_acy", F.floor(F.col("lat") / cell)).withColumn("_acx", F.floor(F.col("lon") / cell))
-    cells = _area_cells(areas, settings)
-    j = r.join(cells, ["_acy", "_acx"], "inner").filter(
-        in_box(F.col("lat_min"), F.col("lat_max"), F.col("lon_min"), F.col("lon_max"))
-    )
-    if circle:
+    r = reports.withColumn("_acy", F.floor(F.col("lat") / cell)).withColumn("_acx", _lon_cell(F.floor(F.col("lon") / cell)))
+    cells = _area_cells(areas, settings, circle)
+    j = r.join(cells, ["_acy", "_acx"], "inner")
+    if not circle:
+        j = j.filter(in_box(F.col("lat_min"), F.col("lat_max"), F.col("lon_min"), F.col("lon_max")))
+    else:
         dist = haversine_m(F.col("center_lat"), F.col("center_lon"), F.col("lat"), F.col("lon"))
         j = j.filter(dist <= F.col("radius_nm") * METRES_PER_NM)
     return j.drop("_acy", "_acx")

@@ -16,9 +16,9 @@ from closequarters.functions.geo import utc_day, vessel_label
 from closequarters.operators import cleaning, pairing, reconstruction, validation
 from closequarters.plans import areas as area_plans
 from closequarters.plans import incidents as incident_plans
-from closequarters.plans.storage import replace_table, shared_folder, stage
+from closequarters.plans.storage import replace_table, shared_folder, stage, write_checked
 from closequarters.sources import report_files
-from closequarters.sources.reports import parse_reports
+from closequarters.sources.reports import parse_reports, unique_reports
 from closequarters.sources.tables import read_table
 
 FILE_KEYS = ("file_name", "line_no")
@@ -345,8 +345,19 @@ def write_incident_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     The tracks table is written first and the later steps read it, so the
     cleaning runs once and the lineage is cut at a table.
     """
-    tracks = replace_table(_tracks(spark, folder), shared_folder(spark, "tables/tracks"))
-    verified = replace_table(pairing.verified_encounters(tracks), shared_folder(spark, "tables/encounters"))
+    tracks = write_checked(cleaning.public_tracks(_tracks(spark, folder)), shared_folder(spark, "tables/tracks"))
+    verified = write_checked(pairing.verified_encounters(tracks), shared_folder(spark, "tables/encounters"))
     chosen = incident_plans.choose_encounters(verified, k=None)
     result = incident_plans.incidents(tracks, chosen)
-    return replace_table(result, shared_folder(spark, "tables/incidents"))
+    return write_checked(result, shared_folder(spark, "tables/incidents"))
+
+
+def encounter_summary_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters, vessel pairs and least separation of every day with traffic."""
+    tracks = stage(_tracks(spark, folder), "tracks")
+    return pairing.encounter_summary_by_day(tracks, pairing.verified_encounters(tracks))
+
+
+def unique_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw feed with each relayed message once, and the number of its copies."""
+    return unique_reports(read_table(spark, folder, "position_reports"))

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SUBFOLDER = "closequarters"
 
@@ -58,6 +59,15 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
+def write_checked(df: DataFrame, path: str) -> DataFrame:
+    """`replace_table`, failing unless as many rows can be read back as were written."""
+    written = Observation()
+    back = replace_table(df.observe(written, F.count(F.lit(1)).alias("rows")), path)
+    if (found := back.count()) != written.get["rows"]:
+        raise RuntimeError(f"{path}: {written.get['rows']} rows written, {found} read back")
+    return back
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet in a fresh folder under the shared checkpoint directory; read it back.
 

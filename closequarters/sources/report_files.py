@@ -17,8 +17,9 @@ from closequarters.sources.tables import broadcast_if_small
 
 # One CSV field after a comma: a double-quoted field (doubled quotes inside; an
 # unclosed quote runs to the end of the line) or a run of non-comma characters.
-FIELD_PATTERN = r',("(?:[^"]|"")*"?|[^,]*)'
-QUOTED_PATTERN = r'^"((?:[^"]|"")*)"?$'
+# Possessive repeats keep the matcher from recursing, however long the field is.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"?|[^,]*)'
+QUOTED_PATTERN = r'^"([^"]*+(?:""[^"]*+)*+)"?$'
 
 # Header names of the time and type columns in the two file variants.
 TIME_HEADERS = ("# Timestamp", "Timestamp")
@@ -82,7 +83,8 @@ def scan_report_files(lines: DataFrame, overrides: DataFrame | None = None, sett
     """
     headers = broadcast_if_small(file_headers(lines).drop("header"), settings.broadcast_max_rows)
     rows = data_lines(lines).select("file_name", "line_no", split_fields(F.col("line")).alias("_f"))
-    j = rows.join(headers, "file_name", "inner")
+    # Lines of a file whose header is missing stay, without values, so that they show up in validation.
+    j = rows.join(headers, "file_name", "left")
     f = F.col("_f")
     typed = j.select(
         "file_name", "line_no",
