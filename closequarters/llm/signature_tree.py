@@ -80,6 +80,25 @@ def children(tree: SignatureTree, level: int, nodes: np.ndarray) -> np.ndarray:
     return nodes[:, None] * FANOUT + np.arange(FANOUT) if level < len(tree.levels) else nodes[:, None]
 
 
+class Overlaps:
+    """Exact sizes of intersections of one set with many; `names` are the numbers by which the sets are asked for."""
+
+    def __init__(self, sets: list[np.ndarray], names: np.ndarray):
+        lengths = np.array([len(x) for x in sets], np.int64)
+        distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marked = np.zeros(len(distinct), bool)
+        self.places = dict(zip(names.tolist(), np.split(places, np.cumsum(lengths)[:-1])))
+        self.sizes = np.zeros(int(names.max()) + 1, np.int64)
+        self.sizes[names] = lengths
+
+    def of(self, one: int, others: np.ndarray) -> np.ndarray:
+        self.marked[self.places[one]] = True
+        starts = np.cumsum(self.sizes[others]) - self.sizes[others]
+        found = np.add.reduceat(self.marked[np.concatenate([self.places[j] for j in others.tolist()])], starts, dtype=np.int64)
+        self.marked[self.places[one]] = False
+        return found
+
+
 def spanning_links(sets: list[np.ndarray], right: np.ndarray, per_cent: int, known: np.ndarray) -> list[tuple[int, int]]:
     """Links (i, j) that connect all sets which chains of similar sets connect; pairs already connected are skipped.
 
@@ -102,15 +121,19 @@ def spanning_links(sets: list[np.ndarray], right: np.ndarray, per_cent: int, kno
         bits = max(512, 1 << int(4 * max(len(sets[i]) for i in group) - 1).bit_length())
         one = SignatureTree([sets[i] for i in sides[0]], bits)
         other = SignatureTree([sets[i] for i in sides[1]], bits) if right.any() else one
+        overlaps = Overlaps([sets[i] for i in group], group)
         for a, b in candidates(one, other, per_cent / 100):
             a, b = sides[0][a], sides[1][b]
             while not np.array_equal(parent, up := parent[parent]):
                 parent[:] = up
             apart = parent[a] != parent[b]
-            for i, j in zip(a[apart].tolist(), b[apart].tolist()):
-                if (x := root(i)) != (y := root(j)):
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * both >= per_cent * (len(sets[i]) + len(sets[j]) - both):
+            a, b = a[apart], b[apart]
+            for i in np.unique(a).tolist():
+                others = b[a == i]
+                both = overlaps.of(i, others)
+                close = 100 * both >= per_cent * (len(sets[i]) + overlaps.sizes[others] - both)
+                for j in others[close].tolist():
+                    if (x := root(i)) != (y := root(j)):
                         parent[max(x, y)] = min(x, y)
                         links.append((i, j))
     return links
