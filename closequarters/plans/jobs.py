@@ -16,6 +16,7 @@ from closequarters.functions.geo import utc_day, vessel_label
 from closequarters.operators import cleaning, pairing, reconstruction, validation
 from closequarters.plans import areas as area_plans
 from closequarters.plans import incidents as incident_plans
+from closequarters.plans import vessels
 from closequarters.plans.storage import replace_table, shared_folder, stage, write_checked
 from closequarters.sources import report_files
 from closequarters.sources.reports import parse_reports, unique_reports
@@ -361,3 +362,21 @@ def encounter_summary_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
 def unique_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """The raw feed with each relayed message once, and the number of its copies."""
     return unique_reports(read_table(spark, folder, "position_reports"))
+
+
+# ---- single vessels ------------------------------------------------------------------------------
+
+def port_dwell_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds each vessel lay moored in each study area, per UTC day."""
+    return vessels.port_dwell(_reports(spark, folder), read_table(spark, folder, "sea_areas"))
+
+
+def position_jumps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Track points that the vessel can't have reached since its point before."""
+    return vessels.position_jumps(cleaning.track_points(_reports(spark, folder)))
+
+
+def vessel_register_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, type and length of every vessel, written as a table for later jobs to join; read back."""
+    register = vessels.vessel_register(read_table(spark, folder, "position_reports"), read_table(spark, folder, "type_overrides"))
+    return write_checked(register, shared_folder(spark, "vessel_register"))
