@@ -54,18 +54,24 @@ def word_set(text: str | None) -> set[str]:
 
 
 class Rows:
-    """Sparse rows of (feature, value) with the two products that gradient descent needs."""
+    """Sparse rows with the two products that gradient descent needs.
 
-    def __init__(self, rows: list[Counter], index: dict[str, int]):
-        self.row, self.column, self.value = (np.array(x) for x in zip(*((i, index[f], v) for i, row in enumerate(rows) for f, v in row.items() if f in index and v), (0, 0, 0.0)))
-        self.shape = len(rows), len(index)
+    Each of `rows` is a pair of arrays, features and values; `place` is each feature's column, or -1 if it has none.
+    """
+
+    def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]], place: np.ndarray, columns: int):
+        lengths = np.array([len(features) for features, _ in rows], np.int64)
+        column = place[np.concatenate([np.zeros(0, np.int32), *(features for features, _ in rows)])]
+        used = column >= 0
+        self.row, self.column = np.repeat(np.arange(len(rows)), lengths)[used], column[used]
+        self.value = np.concatenate([np.zeros(0, np.int32), *(values for _, values in rows)])[used]
+        self.shape = len(rows), columns
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, self.value * weights[self.column], self.shape[0])[: self.shape[0]]
+        return np.bincount(self.row, self.value * weights[self.column], self.shape[0])
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        padded = values if len(values) else np.zeros(1)
-        return np.bincount(self.column, self.value * padded[self.row], self.shape[1])
+        return np.bincount(self.column, self.value * values[self.row], self.shape[1])
 
 
 def counterfactuals(words: set[str], swaps: int) -> list[Counter]:
@@ -85,28 +91,35 @@ def fit_toxicity_model(labelled: DataFrame, id: str = "doc_id", text: str = "tex
     """The weight of every useful feature, and the bias, from `labelled`; rows whose label isn't 0 or 1 are left out."""
     sample = about(labelled.where(F.col(toxic).isin(0, 1)), id, settings.max_rows)
     rows = sample.select(id, text, toxic).orderBy(F.xxhash64(F.lit("order"), id)).toLocalIterator()
-    texts, truth = [], []
+    # Features are numbered as they come, and texts kept as arrays of numbers: strings would fill the driver.
+    numbers: dict[str, int] = {}
+
+    def numbered(counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+        return np.array([numbers.setdefault(f, len(numbers)) for f in counts], np.int32), np.array(list(counts.values()), np.int32)
+
+    counted, changes, truth = [], [], []
     for row in rows:
-        texts.append(word_set(row[text]))
+        words = word_set(row[text])
+        counted.append(numbered(Counter(f for word in sorted(words) for f in features_of(word))))
+        changes += map(numbered, counterfactuals(words, settings.swaps))
         truth.append(row[toxic])
     truth = np.array(truth, float)
     if not 0 < truth.sum() < len(truth):
         return {}, math.log((truth.sum() + 0.5) / (len(truth) - truth.sum() + 0.5))
 
-    totals, toxic_totals, counted = Counter(), Counter(), []
-    for words, label in zip(texts, truth):
-        row = Counter(f for word in words for f in features_of(word))
-        counted.append(row)
-        totals.update(row.keys())
+    totals, toxic_totals = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+    for (features, _), label in zip(counted, truth):
+        totals[features] += 1
         if label:
-            toxic_totals.update(row.keys())
+            toxic_totals[features] += 1
     # Keep the features whose share of toxic texts stands out most; a beginning can speak for words not seen here.
     rate = truth.mean()
-    surprise = {f: (toxic_totals[f] - n * rate) / math.sqrt(n * rate * (1 - rate)) for f, n in totals.items() if n >= 2}
-    chosen = sorted(surprise, key=lambda f: (-abs(surprise[f]), f))[: settings.max_features]
+    surprise = np.abs(toxic_totals - totals * rate) / np.sqrt(np.maximum(totals, 1) * rate * (1 - rate))
+    chosen = sorted((f for f, i in numbers.items() if totals[i] >= 2), key=lambda f: (-surprise[numbers[f]], f))[: settings.max_features]
     index = {f: i for i, f in enumerate(chosen)}
-    data = Rows(counted, index)
-    swapped = Rows([change for words in texts for change in counterfactuals(words, settings.swaps)], index)
+    place = np.full(len(numbers), -1, np.int64)
+    place[[numbers[f] for f in chosen]] = np.arange(len(chosen))
+    data, swapped = Rows(counted, place, len(index)), Rows(changes, place, len(index))
 
     weights, bias = np.zeros(len(index)), math.log(rate / (1 - rate))
     squares, bias_squares = np.full(len(index), 1e-8), 1e-8
