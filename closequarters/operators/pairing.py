@@ -83,18 +83,58 @@ def _renamed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
+def _around(df: DataFrame, minutes: int) -> DataFrame:
+    """Each row in its own cell and the eight around it (_ky, _kx), in its minute and `minutes` more each way (_kb)."""
+    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    return (
+        df.withColumn("_dy", F.explode(offsets))
+        .withColumn("_dx", F.explode(offsets))
+        .withColumn("_db", F.explode(F.sequence(F.lit(-minutes), F.lit(minutes))) if minutes else F.lit(0))
+        .withColumn("_ky", F.col("_cy") + F.col("_dy"))
+        .withColumn("_kx", F.col("_cx") + F.col("_dx"))
+        .withColumn("_kb", F.col("bucket") + F.col("_db"))
+    )
+
+
+def _same_cell() -> Column:
+    return (F.col("p__kb") == F.col("q_bucket")) & (F.col("p__ky") == F.col("q__cy")) & (F.col("p__kx") == F.col("q__cx"))
+
+
+def _in_box() -> Column:
+    near = F.abs(F.col("p_lat") - F.col("q_lat")) <= F.col("p__lat_thr")
+    return near & (F.abs(F.col("p_lon") - F.col("q_lon")) <= F.col("p__lon_thr"))
+
+
+def nearby_reports(tracks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """All pairs of track points of two vessels in one minute within the pair box, lower id as side a, with `bucket`.
+
+    Vessels meet first, with one row per minute and cell they were in; only the reports of vessels that met are
+    compared. A vessel's own reports never are, however many it sends. `tracks` is read four times: write it first.
+    """
+    df = _prepare(tracks, PairBox.around(settings), settings.pairing, ())
+    place = ["bucket", "_cy", "_cx", "mmsi"]
+    present = df.select(*place).distinct()
+    p, q = _renamed(_around(present, settings.pairing.bucket_tolerance), "p_"), _renamed(present, "q_")
+    met = p.join(q, _same_cell() & (F.col("p_mmsi") < F.col("q_mmsi"))).select(*[s + c for s in ("p_", "q_") for c in place])
+    reports = met.join(_renamed(df, "p_"), ["p_" + c for c in place]).join(_renamed(df, "q_"), ["q_" + c for c in place])
+    return reports.where(_in_box()).select(
+        *[F.col(f"p_{c}").alias(f"{c}_a") for c in SIDE_COLUMNS],
+        *[F.col(f"q_{c}").alias(f"{c}_b") for c in SIDE_COLUMNS],
+        F.col("p_bucket").alias("bucket"),
+    )
+
+
 def report_pairs(
     tracks: DataFrame,
     settings: Settings = DEFAULT,
     scope: Sequence[str] = (),
     box: PairBox | None = None,
-    with_rules: bool = True,
 ) -> DataFrame:
-    """Pairs of track points of two vessels, lower id as side a, with `bucket`.
+    """Pairs of track points that pass the encounter rules, lower id as side a, with `bucket`.
 
-    Always: same minute bucket (or within `bucket_tolerance`), a.mmsi < b.mmsi,
-    both coordinate differences within the pair box, same `scope` values. With
-    `with_rules`: also the heading band, the combined speed and the role test.
+    Same minute bucket (or within `bucket_tolerance`), a.mmsi < b.mmsi, both coordinate
+    differences within the pair box, same `scope` values, and the heading band, the
+    combined speed and the role test as far as the settings ask for them.
 
     With a speed rule, only reports fast enough to reach the combined minimum
     alone or with a partner (sog >= minimum / 2, at least one side must be) are
@@ -105,8 +145,8 @@ def report_pairs(
     rules = settings.pairing
     box = box or PairBox.around(settings)
     df = _prepare(tracks, box, rules, scope)
-    use_speed = with_rules and rules.min_combined_sog > 0
-    use_roles = with_rules and rules.roles
+    use_speed = rules.min_combined_sog > 0
+    use_roles = rules.roles
     if use_roles:
         df = df.filter(F.col("is_cargo") | F.col("is_workboat"))
     fast = F.col("sog") >= F.lit(rules.min_combined_sog / 2.0)
@@ -122,26 +162,9 @@ def report_pairs(
         # a vessel's own reports, and vessels of the same role, are never compared.
         build = build.withColumn("_role", _roles("cargo", "workboat"))
         probe = probe.withColumn("_role", _roles("workboat", "cargo"))
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    t = rules.bucket_tolerance
-    probe = (
-        probe.withColumn("_dy", F.explode(offsets))
-        .withColumn("_dx", F.explode(offsets))
-        .withColumn("_db", F.explode(F.sequence(F.lit(-t), F.lit(t))) if t else F.lit(0))
-        .withColumn("_ky", F.col("_cy") + F.col("_dy"))
-        .withColumn("_kx", F.col("_cx") + F.col("_dx"))
-        .withColumn("_kb", F.col("bucket") + F.col("_db"))
-    )
-    p = _renamed(probe, "p_")
+    p = _renamed(_around(probe, rules.bucket_tolerance), "p_")
     q = _renamed(build, "q_")
-    cond = [
-        F.col("p__kb") == F.col("q_bucket"),
-        F.col("p__ky") == F.col("q__cy"),
-        F.col("p__kx") == F.col("q__cx"),
-        *[F.col(f"p_{s}") == F.col(f"q_{s}") for s in scope],
-        F.abs(F.col("p_lat") - F.col("q_lat")) <= F.col("p__lat_thr"),
-        F.abs(F.col("p_lon") - F.col("q_lon")) <= F.col("p__lon_thr"),
-    ]
+    cond = [_same_cell(), *[F.col(f"p_{s}") == F.col(f"q_{s}") for s in scope], _in_box()]
     if use_roles:
         cond.append(F.col("p__role") == F.col("q__role"))
         # Two vessels that both fit both roles meet twice; the first role decides.
@@ -152,7 +175,7 @@ def report_pairs(
         cond.append(F.col("p_sog") + F.col("q_sog") >= F.lit(rules.min_combined_sog))
     else:
         cond.append(F.col("p_mmsi") < F.col("q_mmsi"))
-    if with_rules and rules.heading_band:
+    if rules.heading_band:
         d = F.abs(F.col("p_heading") - F.col("q_heading"))
         cond.append((d > F.lit(rules.min_heading_diff)) & (d < F.lit(360.0 - rules.min_heading_diff)))
     cond_all = cond[0]
@@ -184,7 +207,7 @@ def report_pairs(
 
 def proximity_pairs(tracks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """All pairs of reports of two vessels in one minute within the pair box."""
-    pairs = report_pairs(tracks, settings, with_rules=False)
+    pairs = nearby_reports(tracks, settings)
     return pairs.select("report_id_a", "report_id_b", "mmsi_a", "mmsi_b", "bucket")
 
 
@@ -228,7 +251,7 @@ def verified_encounters(tracks: DataFrame, settings: Settings = DEFAULT, scope:
 
 def close_contacts(tracks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Any two vessels' reports in one minute within hull clearance, whatever their type or motion."""
-    pairs = report_pairs(tracks, settings, with_rules=False)
+    pairs = nearby_reports(tracks, settings)
     kept = hull_clearance(pairs, settings.pairing.hull_margin_m)
     return kept.select("report_id_a", "report_id_b", "mmsi_a", "mmsi_b", "ts_a", "ts_b", "sep_m")
 

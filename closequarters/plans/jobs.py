@@ -2,12 +2,15 @@
 
 Each job takes a SparkSession and the folder holding the Parquet tables
 (position_reports, type_overrides, sea_areas, csv_lines) and returns a lazy
-DataFrame; jobs that persist tables write them under the shared checkpoint
-directory (see `storage.shared_folder`) and return what they read back.
+DataFrame. Jobs that persist tables write them to `output`, by default a new
+folder under the shared checkpoint directory, and return what they read back.
 """
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +20,13 @@ from closequarters.operators import cleaning, pairing, reconstruction, validatio
 from closequarters.plans import areas as area_plans
 from closequarters.plans import incidents as incident_plans
 from closequarters.plans import vessels
-from closequarters.plans.storage import replace_table, shared_folder, stage, write_checked
+from closequarters.plans.storage import output_folder, replace_table, stage, write_checked
 from closequarters.sources import report_files
 from closequarters.sources.reports import parse_reports, unique_reports
 from closequarters.sources.tables import read_table
 
 FILE_KEYS = ("file_name", "line_no")
+log = logging.getLogger(__name__)
 
 
 def _reports(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -98,14 +102,20 @@ def vessel_roles_job(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.vessel_roles(_reports(spark, folder))
 
 
-def report_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict of every report; rejected ones are written to a quarantine table.
+def report_validation_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Verdict of every report: its parsed id and the first rule that it fails, or 'ok'.
 
-    Returns the quarantine table as read back together with the accepted rows.
+    Writes three tables to `output`: `quarantine`, the rejected reports with their reason and all their raw values;
+    `accepted`, the other reports, typed; and `tracks`, what cleaning makes of the accepted ones.
     """
-    verdicts = validation.report_validation(_reports(spark, folder))
-    quarantined = replace_table(verdicts.filter(F.col("reason") != "ok"), shared_folder(spark, "quarantine"))
-    return quarantined.unionByName(verdicts.filter(F.col("reason") == "ok"))
+    output = output_folder(spark, output, "validation")
+    raw = read_table(spark, folder, "position_reports").withColumn("raw", F.struct("*"))
+    judged = validation.judge_reports(parse_reports(raw, read_table(spark, folder, "type_overrides"), keep=["raw"]))
+    rejected = judged.where("reason <> 'ok'").select("report_id", "mmsi", "reason", "raw")
+    quarantine = write_checked(rejected, os.path.join(output, "quarantine"))
+    accepted = write_checked(judged.where("reason = 'ok'").drop("raw"), os.path.join(output, "accepted"))
+    write_checked(cleaning.public_tracks(cleaning.clean_tracks(accepted.drop("reason"))), os.path.join(output, "tracks"))
+    return quarantine.drop("raw").unionByName(accepted.select("report_id", "mmsi", "reason"))
 
 
 def rejected_report_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,12 +127,12 @@ def rejected_report_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def proximity_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Report pairs of two vessels in one minute inside the pair box."""
-    return pairing.proximity_pairs(_tracks(spark, folder))
+    return pairing.proximity_pairs(stage(_tracks(spark, folder), "tracks"))
 
 
 def close_contacts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Report pairs of any two vessels within hull clearance in one minute."""
-    return pairing.close_contacts(_tracks(spark, folder))
+    return pairing.close_contacts(stage(_tracks(spark, folder), "tracks"))
 
 
 def encounter_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,48 +319,64 @@ def _file_reports(spark: SparkSession, folder: str) -> DataFrame:
     return report_files.scan_report_files(_lines(spark, folder), read_table(spark, folder, "type_overrides"))
 
 
+def read_report_folder(
+    spark: SparkSession, files: str, overrides: DataFrame | None = None, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Typed reports straight from report files: `files` is a folder or pattern that Spark can read. No file is an error."""
+    lines = report_files.require_files(report_files.read_report_lines(spark, files))
+    return report_files.scan_report_files(lines, overrides, settings)
+
+
 def scan_report_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Typed reports from the raw report files, either header variant."""
     return _file_reports(spark, folder)
 
 
-def file_header_variants_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Header variant, width and short lines of every report file."""
-    return report_files.header_variants(_lines(spark, folder))
+def file_header_variants_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Header variant, width and short lines of every report file.
+
+    Files whose header lacks a needed column are listed in a table at `output`, with a warning in the log.
+    """
+    lines = _lines(spark, folder)
+    output = output_folder(spark, output, "incomplete_files")
+    if incomplete := replace_table(report_files.missing_columns(lines), output).count():
+        log.warning("%d report files lack a needed column; they are listed in %s", incomplete, output)
+    return report_files.header_variants(lines)
 
 
-def incident_report_from_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The closest encounter found in the raw report files, written to the output folder."""
+def incident_report_from_files_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The closest encounter found in the raw report files, written as a table."""
     reports = _file_reports(spark, folder).withColumn("report_id", F.struct(*FILE_KEYS))
     result = incident_plans.incident_report(reports, DEFAULT, k=1, order_keys=("report_id",))
-    return replace_table(result, shared_folder(spark, "incident_from_files"))
+    return replace_table(result, output_folder(spark, output, "incident_from_files"))
 
 
-def ingest_report_files_job(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_report_files_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Typed reports from the files written once as a table partitioned by UTC day."""
     typed = _file_reports(spark, folder).withColumn("day", utc_day("ts"))
-    back = replace_table(typed, shared_folder(spark, "reports_by_day"), ["day"])
+    back = replace_table(typed, output_folder(spark, output, "reports_by_day"), ["day"])
     return back.select(*report_files.FILE_REPORT_COLUMNS)
 
 
-def write_tracks_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+def write_tracks_by_day_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Track points written partitioned by UTC day; rows and ships per day as read back."""
     tracks = cleaning.public_tracks(_tracks(spark, folder)).withColumn("day", utc_day("ts"))
-    back = replace_table(tracks, shared_folder(spark, "tracks_by_day"), ["day"])
+    back = replace_table(tracks, output_folder(spark, output, "tracks_by_day"), ["day"])
     return back.groupBy("day").agg(F.count(F.lit(1)).alias("tracks"), F.countDistinct("mmsi").alias("vessels"))
 
 
-def write_incident_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+def write_incident_tables_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Tracks, verified encounters and incidents written as tables; incidents read back.
 
     The tracks table is written first and the later steps read it, so the
     cleaning runs once and the lineage is cut at a table.
     """
-    tracks = write_checked(cleaning.public_tracks(_tracks(spark, folder)), shared_folder(spark, "tables/tracks"))
-    verified = write_checked(pairing.verified_encounters(tracks), shared_folder(spark, "tables/encounters"))
+    output = output_folder(spark, output, "tables")
+    tracks = write_checked(cleaning.public_tracks(_tracks(spark, folder)), os.path.join(output, "tracks"))
+    verified = write_checked(pairing.verified_encounters(tracks), os.path.join(output, "encounters"))
     chosen = incident_plans.choose_encounters(verified, k=None)
     result = incident_plans.incidents(tracks, chosen)
-    return write_checked(result, shared_folder(spark, "tables/incidents"))
+    return write_checked(result, os.path.join(output, "incidents"))
 
 
 def encounter_summary_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,7 +402,7 @@ def position_jumps_job(spark: SparkSession, folder: str) -> DataFrame:
     return vessels.position_jumps(cleaning.track_points(_reports(spark, folder)))
 
 
-def vessel_register_job(spark: SparkSession, folder: str) -> DataFrame:
+def vessel_register_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Name, type and length of every vessel, written as a table for later jobs to join; read back."""
     register = vessels.vessel_register(read_table(spark, folder, "position_reports"), read_table(spark, folder, "type_overrides"))
-    return write_checked(register, shared_folder(spark, "vessel_register"))
+    return write_checked(register, output_folder(spark, output, "vessel_register"))

@@ -50,6 +50,11 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(base, SUBFOLDER, name)
 
 
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """`output`, or else a new folder under the shared checkpoint directory, so that no run changes another's result."""
+    return output or shared_folder(spark, f"{name}-{uuid.uuid4().hex}")
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write `df` as Parquet at `path`, replacing what was there, and read it back."""
     writer = df.write.mode("overwrite")

@@ -6,6 +6,8 @@ report schema; the vessel type is resolved against a table of forced types.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,11 +60,14 @@ def resolve_vessel_type(typed: DataFrame, overrides: DataFrame | None, settings:
     )
 
 
-def parse_reports(raw: DataFrame, overrides: DataFrame | None = None, settings: Settings = DEFAULT) -> DataFrame:
+def parse_reports(
+    raw: DataFrame, overrides: DataFrame | None = None, settings: Settings = DEFAULT, keep: Sequence[str] = ()
+) -> DataFrame:
     """Type raw text reports: one row per input row, repeated rows kept.
 
     Input columns: report_id, ts, mmsi, latitude, longitude, name, sog, heading,
-    cog, length, nav_status, ship_type (all text but report_id).
+    cog, length, nav_status, ship_type (all text but report_id). Columns named in
+    `keep` are passed on as they are.
     """
     typed = raw.select(
         F.col("report_id"),
@@ -70,6 +75,7 @@ def parse_reports(raw: DataFrame, overrides: DataFrame | None = None, settings:
             F.col("ts"), F.col("mmsi"), F.col("latitude"), F.col("longitude"), F.col("name"), F.col("sog"),
             F.col("heading"), F.col("cog"), F.col("length"), F.col("nav_status"), F.col("ship_type"),
         ),
+        *keep,
     )
     return resolve_vessel_type(typed, overrides, settings)
 
