@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs are learned from labelled documents with a guaranteed false-rejection rate.
 
-A rule rejects a document when one of its signals (share of symbols, of repeated words, ...) exceeds a cutoff.
-Cutoffs are chosen per stratum (by default per language) on labelled documents: a cutoff qualifies only if an
-exact binomial test rules out that it rejects more than the allowed share of good documents. The allowed share is
-divided among the rules and the error probability among all tests made (Bonferroni), so with probability
-`confidence` no stratum loses more than `max_false_rejection` of its good documents.
+A rule rejects a document when one of its signals (share of symbols, of repeated words, ...) exceeds a cutoff. Each
+stratum (by default a language) gets its own cutoffs. A part of its labelled documents only plans the order in which
+cutoffs are added: signal by signal, from the loosest cutoff to the tightest worth having. On the others, an exact
+binomial test of all rules together follows that order until it can no longer rule out that they reject more than the
+allowed share of good documents. As the order is fixed beforehand and the first failure ends it, the error probability
+is divided among the strata only: with probability `confidence` no stratum loses more than `max_false_rejection` of its
+good documents.
 """
 
 from __future__ import annotations
@@ -15,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closequarters.llm.words import WHITE_SPACE, split_words, text_or_empty, with_window_hashes, word_hashes
+from closequarters.plans.storage import materialize
 
 REPEAT_WINDOW = 8
 SHARES = (0.01, 0.02, 0.03, 0.05, 0.07, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
-# Candidate cutoffs of each signal, fixed beforehand: the tests stay valid only if the labels don't choose them.
+# Candidate cutoffs of each signal, rising.
 CUTOFFS = {
     "symbol_share": SHARES,
     "repeat_share": SHARES,
@@ -27,6 +30,8 @@ CUTOFFS = {
     "mark_share": SHARES,
     "mean_word_chars": (6.0, 7.0, 8.0, 9.0, 10.0, 12.0, 14.0, 17.0, 20.0, 30.0, 50.0, 100.0),
 }
+PLANNING = 4  # one in so many labelled documents plans the order of the tests
+STRIDE = 1 + max(map(len, CUTOFFS.values()))
 
 
 @dataclass(frozen=True)
@@ -107,44 +112,78 @@ def with_repeat_words(df: DataFrame, hashes: str) -> DataFrame:
     return df.withColumn("n_repeat_words", F.when(F.size("_q_at") > 0, total).otherwise(F.lit(0).cast("long"))).drop("_q_at")
 
 
-def learn_cutoffs(signals: DataFrame, quality: str, stratum: str, control: RiskControl = RiskControl()) -> DataFrame:
-    """The cutoff of each stratum and signal: stratum, signal, cutoff, and the labelled documents behind it.
+def learn_cutoffs(
+    signals: DataFrame, quality: str, stratum: str, control: RiskControl = RiskControl(), key: list[str] | None = None
+) -> DataFrame:
+    """The cutoffs of each stratum: stratum, signal, cutoff, and the tested documents behind all its rules together.
 
-    `signals` holds labelled documents; `quality` is 1 for good ones, 0 for bad ones (others are left out). A
-    stratum whose labels can't certify any cutoff of a signal gets no row for it, and so no such rule.
+    `signals` holds labelled documents; `quality` is 1 for good ones, 0 for bad ones (others are left out). The hash
+    of the columns `key` (by default all) decides which documents plan and which test. A stratum whose labels can't
+    certify any cutoff gets no row, and so no rule.
     """
-    limits = F.create_map(*[x for name, steps in CUTOFFS.items() for x in (F.lit(name), F.array(*map(F.lit, steps)))])
-    values = F.array(*[F.struct(F.lit(name).alias("signal"), F.col(name).cast("double").alias("value")) for name in CUTOFFS])
+    above = [x for name, steps in CUTOFFS.items() for x in (F.lit(name), F.size(F.filter(F.array(*map(F.lit, steps)), lambda c: c < F.col(name))))]
+    labelled = signals.where(F.col(quality).isin(0, 1)).select(
+        stratum_key(stratum).alias("stratum"), F.col(quality).alias("good"), F.create_map(*above).alias("above"),
+        (F.pmod(F.xxhash64(F.lit("plan"), *(key or signals.columns)), F.lit(PLANNING)) == 0).alias("plans"),
+    )
+    plan = materialize(plan_order(labelled.where("plans"), control.cost))
+
+    # A document's place is that of the first cutoff in the order that rejects it.
+    place = lambda rule, at: F.when(
+        F.col("above")[rule["signal"]] >= rule["last"], at * STRIDE + F.size(limits()[rule["signal"]]) - F.col("above")[rule["signal"]]
+    )
     counts = (
-        signals.where(F.col(quality).isin(0, 1))
-        .select(stratum_key(stratum).alias("stratum"), F.col(quality).alias("good"), F.explode(values).alias("s"))
-        .select("stratum", "good", "s.signal", F.size(F.filter(limits[F.col("s.signal")], lambda c: c < F.col("s.value"))).alias("above"))
-        .groupBy("stratum", "signal", "above")
+        labelled.where("not plans").join(plan, "stratum")
+        .groupBy("stratum", F.array_min(F.transform("rules", place)).alias("place"))
         .agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") == 0).alias("bad"))
     )
-    # A document above the j lowest cutoffs is rejected by each of them: spread the counts, then sum by cutoff.
-    per_cutoff = (
-        counts.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("above"))))
-        .groupBy("stratum", "signal", "step")
-        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    )
-    whole = Window.partitionBy("stratum", "signal")
-    tests = sum(map(len, CUTOFFS.values())) * F.size(F.collect_set("stratum").over(Window.partitionBy()))
+    whole = Window.partitionBy("stratum")
+    so_far = whole.orderBy(F.col("place").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     tested = (
-        per_cutoff.withColumn("n_good", F.max(F.when(F.col("step") == 0, F.col("good"))).over(whole))
-        .withColumn("tests", tests)
-        .where("step > 0")
-        .withColumn("cutoff", F.element_at(limits[F.col("signal")], F.col("step")))
+        counts.withColumn("n_good", F.sum("good").over(whole))
+        .withColumn("rejected_good", F.sum("good").over(so_far))
+        .withColumn("rejected_bad", F.sum("bad").over(so_far))
+        .withColumn("strata", F.size(F.collect_set("stratum").over(Window.partitionBy())))
+        .where("place is not null")
+    )
+    # Rejections only grow along the order, so no place after the first failure is certified.
+    certified = binomial_cdf_log(F.col("rejected_good"), F.col("n_good"), control.max_false_rejection) <= F.log((1 - control.confidence) / F.col("strata"))
+    gain = F.col("rejected_bad") - control.cost * F.col("rejected_good")
+    chosen = tested.where(certified & (gain > 0)).withColumn("rank", F.row_number().over(whole.orderBy(gain.desc(), "place"))).where("rank = 1")
+    steps = limits()[F.col("rule.signal")]
+    reached = F.when(F.col("at") < F.floor(F.col("place") / STRIDE), F.col("rule.last")).otherwise(F.size(steps) - F.col("place") % STRIDE)
+    return (
+        chosen.join(plan, "stratum")
+        .select("*", F.posexplode("rules").alias("at", "rule"))
+        .where(F.col("at") <= F.floor(F.col("place") / STRIDE))
+        .select("stratum", "rule.signal", F.element_at(steps, reached.cast("int")).alias("cutoff"), "n_good", "rejected_good", "rejected_bad")
+    )
+
+
+def limits() -> Column:
+    return F.create_map(*[x for name, steps in CUTOFFS.items() for x in (F.lit(name), F.array(*map(F.lit, steps)))])
+
+
+def plan_order(labelled: DataFrame, cost: float) -> DataFrame:
+    """stratum and rules: its useful signals, the one that gains most first, each with the number of its last cutoff.
+
+    `labelled` holds stratum, good, and above: how many cutoffs of each signal the document exceeds.
+    """
+    counts = (
+        labelled.select("stratum", "good", F.explode("above").alias("signal", "above"))
+        .groupBy("stratum", "signal", "above")
+        .agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") == 0).alias("bad"))
     )
-    allowed = control.max_false_rejection / len(CUTOFFS)
-    gain = F.col("bad") - control.cost * F.col("good")
-    certified = binomial_cdf_log(F.col("good"), F.col("n_good"), allowed) <= F.log((1 - control.confidence) / F.col("tests"))
-    best = F.row_number().over(whole.orderBy(gain.desc(), F.col("cutoff").desc()))
+    # A document above the j lowest cutoffs is rejected by each of them.
+    tighter = Window.partitionBy("stratum", "signal").orderBy(F.col("above").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    gain = F.sum(F.col("bad") - cost * F.col("good")).over(tighter)
     return (
-        tested.where(certified & (gain > 0))
-        .withColumn("rank", best)
-        .where("rank = 1")
-        .select("stratum", "signal", "cutoff", "n_good", F.col("good").alias("rejected_good"), F.col("bad").alias("rejected_bad"))
+        counts.withColumn("gain", gain)
+        .where("above > 0 and gain > 0")
+        .groupBy("stratum", "signal")
+        .agg(F.max(F.struct("gain", "above")).alias("best"))
+        .groupBy("stratum")
+        .agg(F.array_sort(F.collect_list(F.struct((-F.col("best.gain")).alias("loss"), "signal", F.col("best.above").alias("last")))).alias("rules"))
     )
 
 

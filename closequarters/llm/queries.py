@@ -23,7 +23,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "lang", "text")
     signals = materialize(quality_rules.text_signals(documents).drop("text"))
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    cutoffs = materialize(quality_rules.learn_cutoffs(signals.join(labels, "doc_id"), "quality", "lang"))
+    cutoffs = materialize(quality_rules.learn_cutoffs(signals.join(labels, "doc_id"), "quality", "lang", key=["doc_id"]))
     return (
         quality_rules.apply_cutoffs(signals, cutoffs, "lang")
         .withColumn("base_failed", quality_rules.base_failed())

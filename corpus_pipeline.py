@@ -25,7 +25,7 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     narrow = docs.select("doc_id", "lang", "text")
     signals = materialize(quality_rules.text_signals(narrow).drop("text"))
     labelled = signals.join(labels, F.col("doc_id") == F.col("_label_id"))
-    cutoffs = materialize(quality_rules.learn_cutoffs(labelled, "_quality", "lang"))
+    cutoffs = materialize(quality_rules.learn_cutoffs(labelled, "_quality", "lang", key=["doc_id"]))
     judged = quality_rules.apply_cutoffs(signals, cutoffs, "lang")
     rejected = judged.where(quality_rules.base_failed() | (F.size("failed_rules") > 0)).select("doc_id")
     return docs.join(materialize(rejected.distinct()), "doc_id", "left_anti").select(*docs.columns)

@@ -136,3 +136,15 @@ def test_learned_rules_spare_good_documents(spark):
     assert [r.quality for r in failed.select("quality").distinct().collect()] == [0] and failed.count() == 600
     few = quality_rules.learn_cutoffs(signals.limit(200), "quality", "lang")
     assert few.count() == 0  # too few labels to guarantee anything
+
+
+def test_few_labels_per_language_suffice(spark):
+    """A signal that separates well gives a rule in each of four languages; one that doesn't leaves it alone."""
+    signals = spark.range(1600).select("id", F.concat(F.lit("l"), F.col("id") % 4).alias("lang"), F.when(F.col("id") % 9 == 0, 0).otherwise(1).alias("quality"))
+    for name in quality_rules.CUTOFFS:
+        signals = signals.withColumn(name, F.lit(0.0))
+    signals = signals.withColumn("symbol_share", F.when(F.col("quality") == 0, 0.12).otherwise(0.0)).withColumn("mean_word_chars", 5 + F.col("id") % 7)
+    cutoffs = quality_rules.learn_cutoffs(signals, "quality", "lang")
+    assert sorted((r.stratum, r.signal, r.cutoff) for r in cutoffs.collect()) == [(f"l{i}", "symbol_share", 0.1) for i in range(4)]
+    kept = quality_rules.apply_cutoffs(signals, cutoffs, "lang").where(F.size("failed_rules") == 0)
+    assert kept.where("quality = 0").count() == 0 and kept.count() == signals.where("quality = 1").count()
