@@ -95,9 +95,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The license notice of every document, if it has one, and where it stands."""
+    """All license notices of every document with their places, and the best covered one in columns of its own."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return license_scan.scan_licenses(documents).select("doc_id", "license_found.*")
+    return license_scan.scan_licenses(documents).select("doc_id", "license_found.*", "licenses")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

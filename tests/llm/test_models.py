@@ -57,6 +57,31 @@ def test_license_notices(spark):
     assert texts[0][got[0].start : got[0].end] == "Released under the MIT License" and 0.8 < got[1].coverage < 1
 
 
+def found_licenses(text):
+    known = [license_scan.Template.of(name, t, 0.8) for name, texts in license_scan.TEMPLATES.items() for t in texts]
+    return [(name, round(coverage, 2), text[start:end]) for name, coverage, start, end in license_scan.find_licenses(text, known)]
+
+
+def test_all_notices_of_a_text_are_found(spark):
+    mit, apache = "Released under the MIT License", "Licensed under the Apache License, Version 2.0"
+    text = f"{mit}. {mit}. Some words on the code. {apache}. " + "More words. " * 50 + f"{mit}."
+    assert found_licenses(text) == [("MIT", 1, mit), ("MIT", 1, mit), ("Apache-2.0", 1, apache), ("MIT", 1, mit)]
+    row = license_scan.scan_licenses(spark.createDataFrame([(text,)], "text string")).first()
+    assert [n.license for n in row.licenses] == ["MIT", "MIT", "Apache-2.0", "MIT"]
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+    ("Licensed under CC BY 4.0, parts licensed under CC BY-NC-ND 3.0", ["CC-BY-4.0", "CC-BY-NC-ND-3.0"]),
+    ("Licensed under the GNU General Public License v2. It has 3 parts.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU General Public License, version 7. See version 3.", []),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+    ("released under the old license, licensed under law by 4 people", []),
+])
+def test_similar_licenses_are_told_apart(text, expected):
+    assert [name for name, _, _ in found_licenses(text)] == expected
+
+
 def test_alignment_follows_the_longest_chain():
     text, template = "b a x c d e a".split(), "a b c d e".split()
     assert license_scan.align(text, template, 0, 7, 0, 5) == [(0, 1), (3, 2), (4, 3), (5, 4)]
