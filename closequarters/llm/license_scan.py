@@ -122,8 +122,8 @@ class Template:
         return Template(license, words, Counter(words), required, ceil(coverage * len(words) - 1e-9))
 
     def possible(self, known: set[str]) -> bool:
-        """Whether a text with the words `known` has enough of the template's distinct words."""
-        return self.required <= known and len(known & self.counts.keys()) * len(self.words) >= self.least * len(self.counts)
+        """Whether a text with the words `known` can cover enough: a missing word counts as often as the template has it."""
+        return self.required <= known and sum(n for word, n in self.counts.items() if word in known) >= self.least
 
 
 def notices(words: list[str], template: Template) -> Iterator[list[int]]:

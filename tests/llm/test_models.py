@@ -82,6 +82,14 @@ def test_similar_licenses_are_told_apart(text, expected):
     assert [name for name, _, _ in found_licenses(text)] == expected
 
 
+def test_notices_with_repeated_and_missing_words():
+    whole = " ".join(license_scan.TEMPLATES["GPL-3.0"][2].split())
+    assert found_licenses(f"Intro. {whole}, or later.") == [("GPL-3.0", 1, whole)]
+    once = {"program", "free", "redistribute", "modify", "terms", "published"}
+    altered = " ".join(w for w in whole.replace("and/or", "and or").split() if w not in once)
+    assert found_licenses(altered) == [("GPL-3.0", 0.83, altered)]
+
+
 def test_alignment_follows_the_longest_chain():
     text, template = "b a x c d e a".split(), "a b c d e".split()
     assert license_scan.align(text, template, 0, 7, 0, 5) == [(0, 1), (3, 2), (4, 3), (5, 4)]
