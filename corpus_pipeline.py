@@ -3,7 +3,8 @@
 Each stage takes the documents that the previous one kept and the folder of companion tables. All stages but the last
 return the columns of `documents`; the last one adds each document's shard and its place there.
 
-Decisions are carried out by `doc_id`: rows that share an id share its fate, and rows without an id are never dropped.
+Documents are rejected by `doc_id`: rows that share an id share its fate, and rows without an id are never rejected. The
+source mix decides on each row by itself.
 """
 
 from __future__ import annotations
@@ -48,11 +49,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until each source's words meet its target."""
     words = F.size(split_words(text_or_empty("text"), WHITE_SPACE)).cast("long")
-    narrow = materialize(docs.select("doc_id", "source", words.alias("_size")))
-    chosen = source_mixing.mix_sources(narrow, ["doc_id"], "_size").where("copies > 0")
-    copies = materialize(chosen.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies")))
-    repeated = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    # Under names of their own, the columns of the documents can't meet those that the mix adds.
+    sized = docs.select(F.struct(*docs.columns).alias("doc"), "source", words.alias("_size"))
+    mixed = source_mixing.mix_sources(materialize(sized), ["doc.doc_id", "doc.text"], "_size").where("copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

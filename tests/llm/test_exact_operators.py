@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from closequarters.llm import decontamination, near_duplicates, quality_rules, sharding, source_mixing
 from closequarters.llm.components import connected_components
 
@@ -109,6 +110,14 @@ def test_mix_meets_targets(spark):
     assert source_mixing.mix_sources(docs.limit(0), ["doc_id"], "size").count() == 0
 
 
+def test_documents_without_own_id_are_mixed_one_by_one(spark):
+    """No ids in one source, a shared one in the other: both still meet their targets, 5 to 2."""
+    rows = [(None if i % 2 else 7, f"t{i} " * 10, "b" if i % 2 else "a", "x") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and {r.source: r["count"] for r in mixed.groupBy("source").count().collect()} == {"a": 57, "b": 23}
+
+
 def test_text_signals(spark):
     repeated = " ".join(f"w{i}" for i in range(9))
     rows = [(f"{repeated} x {repeated}",), ("a #b\na #b\n\n\na #b",), (None,), ("",)]
