@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closequarters.llm import (
-    decontamination, language_id, license_scan, near_duplicates, personal_data, quality_rules, sharding, source_mixing,
-    token_counts, toxicity,
+    decontamination, fill_in_middle, language_id, license_scan, near_duplicates, personal_data, quality_rules, sharding,
+    simhash, source_mixing, token_alignment, token_counts, toxicity,
 )
 from closequarters.llm.sampling import about, fold
 from closequarters.llm.words import WHITE_SPACE, split_words, text_or_empty
@@ -107,3 +107,35 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(F.filter("plain_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("plain_spans"), 256).alias("base_sha256"), listed("all_spans").alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Align every document's tokens of a byte-level and a sentencepiece tokenizer, and rate the links by their counts in all documents.
+
+    Reads both tokenizers from `tokenizer_folder` (default: $TOKENIZER_DIR).
+    """
+    tokenizers = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"])
+    definition, model = (tokenizers / "byte_bpe_50k.json").read_text(), (tokenizers / "piece_bpe_32k.model").read_bytes()
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), definition, model)
+    digest = F.when(F.col("aligned.groups") == "", "").otherwise(F.sha2("aligned.groups", 256))
+    rows = materialize(aligned.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", *[f"aligned.{c}" for c in ("n_a", "n_b", "n_groups", "n_links", "pairs")],
+        digest.alias("groups_sha256"),
+    ))
+    rated = rows.drop("pairs").join(token_alignment.link_support(rows), "row", "left").fillna(0, ["n_best", "count_sum"])
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def filled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, and rebuild it from the result."""
+    documents = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    back = fill_in_middle.restored(F.col("filled.output"), F.col("filled.form"))
+    return documents.select(
+        "doc_id", "filled.n", "filled.form", "filled.prefix_chars", "filled.middle_chars",
+        F.sha2("filled.output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose fingerprints over three-word shingles differ in at most three bits."""
+    return simhash.simhash_groups(read_table(spark, folder, "documents"))
