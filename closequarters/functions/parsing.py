@@ -16,6 +16,7 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 DIGITS_PATTERN = r"^[0-9]+$"
 REPORT_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 REPORT_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def _col(c) -> Column:
@@ -24,7 +25,7 @@ def _col(c) -> Column:
 
 def strip(c: Column) -> Column:
     """Text without white space of any kind around it: files also carry tabs and carriage returns."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_decimal(c) -> Column:

@@ -34,7 +34,9 @@ def _reports(spark: SparkSession, folder: str, settings: Settings = DEFAULT) ->
 
 
 def _tracks(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    return cleaning.clean_tracks(_reports(spark, folder, settings), settings)
+    """Track points with course change, which reads its input twice: the raw text is parsed once and written typed."""
+    points = stage(cleaning.track_points(_reports(spark, folder, settings), settings), "track_points")
+    return cleaning.course_change(points, settings)
 
 
 def _verified(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
