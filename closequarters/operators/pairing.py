@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closequarters.config import (
@@ -268,24 +268,53 @@ def _rounded_sep() -> Column:
     return F.round(F.col("sep_m"), 6)
 
 
+def closest_row() -> Column:
+    """Aggregate of encounter rows: the one of least separation, then earliest ts_a, ts_b, then ids.
+
+    The struct can be reduced further with `min`; `unpack_closest` takes it apart.
+    """
+    order = [_rounded_sep().alias("_o0"), F.col("ts_a").alias("_o1"), F.col("ts_b").alias("_o2"),
+             F.col("report_id_a").alias("_o3"), F.col("report_id_b").alias("_o4")]
+    return F.min(F.struct(*order, *[c for c in ENCOUNTER_COLUMNS if c not in ("mmsi_a", "mmsi_b")]))
+
+
+def unpack_closest(rows: DataFrame, best: str, keep: Sequence[str] = ()) -> DataFrame:
+    """`keep`, encounter_id and the encounter columns of rows with mmsi_a, mmsi_b and a struct from `closest_row`."""
+    row = F.col(best)
+    return rows.select(
+        *keep, encounter_id("mmsi_a", "mmsi_b", row["ts_a"]).alias("encounter_id"),
+        *[F.col(c) if c in ("mmsi_a", "mmsi_b") else row[c].alias(c) for c in ENCOUNTER_COLUMNS],
+    )
+
+
 def closest_per_pair(encounters: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per vessel pair: its least separation, then earliest ts_a, ts_b, then ids.
 
     A grouped arg-min over a struct (partial aggregation before the shuffle), so a
     pair with very many report pairs is reduced on the map side.
     """
-    order = [_rounded_sep().alias("_o0"), F.col("ts_a").alias("_o1"), F.col("ts_b").alias("_o2"),
-             F.col("report_id_a").alias("_o3"), F.col("report_id_b").alias("_o4")]
-    payload = [c for c in ENCOUNTER_COLUMNS if c not in ("mmsi_a", "mmsi_b")]
-    best = F.min(F.struct(*order, *payload)).alias("_best")
-    out = encounters.groupBy(*scope, "mmsi_a", "mmsi_b").agg(best)
-    cols = {c: F.col("_best")[c] for c in payload}
-    cols["mmsi_a"], cols["mmsi_b"] = F.col("mmsi_a"), F.col("mmsi_b")
-    return out.select(
-        *scope,
-        encounter_id(F.col("mmsi_a"), F.col("mmsi_b"), F.col("_best")["ts_a"]).alias("encounter_id"),
-        *[cols[c].alias(c) for c in ENCOUNTER_COLUMNS],
+    return unpack_closest(encounters.groupBy(*scope, "mmsi_a", "mmsi_b").agg(closest_row().alias("_best")), "_best", scope)
+
+
+def encounter_meetings(encounters: DataFrame, silence_s: int = 600) -> DataFrame:
+    """Split each pair's encounter rows into meetings, parted by more than `silence_s` without a row; the closest row of each.
+
+    Adds start_ts, end_ts and encounter_rows. Rows in one time slot of that length always belong together, so they are
+    reduced to one row per slot before a pair's slots are put in order: however often two vessels report, the ordered
+    part grows only with the time that they spend near each other.
+    """
+    pair = ["mmsi_a", "mmsi_b"]
+    slots = encounters.groupBy(*pair, epoch_bucket("ts_a", silence_s).alias("_slot")).agg(
+        F.min("ts_a").alias("start_ts"), F.max("ts_a").alias("end_ts"), F.count(F.lit(1)).alias("encounter_rows"), closest_row().alias("_best")
+    )
+    in_order = Window.partitionBy(*pair).orderBy("_slot")
+    silence = F.unix_seconds("start_ts") - F.unix_seconds(F.lag("end_ts").over(in_order))
+    numbered = slots.withColumn("_new", F.when(silence <= silence_s, 0).otherwise(1)).withColumn("_meeting", F.sum("_new").over(in_order))
+    meetings = numbered.groupBy(*pair, "_meeting").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("encounter_rows").alias("encounter_rows"),
+        F.min("_best").alias("_best"),
     )
+    return unpack_closest(meetings, "_best", ["start_ts", "end_ts", "encounter_rows"])
 
 
 def closest_encounters(encounters: DataFrame, k: int | None = 1) -> DataFrame:

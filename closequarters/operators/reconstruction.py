@@ -44,12 +44,12 @@ def encounter_tracks(
 ) -> DataFrame:
     """Each encounter side's track points with ts within ts_a ± half window, ends included.
 
-    `points` are track points (course change is not needed here). An interval
-    join: each side row is replicated to the time slices its window touches (one
-    or two) and equi-joined on (vessel, slice), then the exact window is applied,
-    so a vessel with very many reports is spread over its slices. sog_delta is
-    the speed change from the previous point of the same excerpt, ordered by ts
-    and `order_keys`; an excerpt spans only the window, which bounds its size.
+    An interval join: each side row is replicated to the time slices its window
+    touches (one or two) and equi-joined on (vessel, slice), then the exact window
+    is applied, so a vessel with very many reports is spread over its slices.
+    sog_delta is the speed change from the previous point of the same excerpt,
+    ordered by ts and `order_keys`. Points with course change know that point
+    already; for others, each excerpt is sorted.
     """
     half = settings.reconstruction.half_window_s
     chunk = settings.track_chunk_s
@@ -75,11 +75,16 @@ def encounter_tracks(
     joined = t.join(s, on, "inner")
     cols = [c for c in EXCERPT_COLUMNS if c not in ("encounter_id", "side")]
     extra = [k for k in order_keys if k not in cols]
+    known = {"prev_ts", "prev_sog"} <= {*points.columns}
+    change = F.when(F.col("t.prev_ts") >= F.col("s._lo"), F.col("t.sog") - F.col("t.prev_sog")).alias("sog_delta") if known else None
     excerpts = joined.select(
         *[F.col(f"s.{c}") for c in scope],
         F.col("s.encounter_id"), F.col("s.side"),
         *[F.col(f"t.{c}") for c in [*cols, *extra]],
+        *([change] if known else []),
     )
+    if known:
+        return excerpts
     w = Window.partitionBy(*scope, "encounter_id", "side").orderBy("ts", *order_keys)
     return excerpts.withColumn("sog_delta", F.col("sog") - F.lag("sog").over(w))
 
@@ -286,19 +291,27 @@ def reconstruct_encounters(
     itself as their closest approach (interpolated false). Keeps every column of
     `encounters` so callers can project what they report.
     """
-    keys = [*scope, "encounter_id"]
     excerpts = encounter_tracks(points, encounters, settings, scope, order_keys)
     # Everything below derives from these few rows: written once, the track points are read once.
     merged = materialize(merge_same_time(excerpts, scope))
+    return reconstructed(merged, excerpt_profile(merged, encounters, settings, scope), encounters, scope)
+
+
+def excerpt_profile(merged: DataFrame, encounters: DataFrame, settings: Settings = DEFAULT, scope: Sequence[str] = ()) -> DataFrame:
+    """Separation profile of every encounter from its merged excerpts."""
+    resampled = resample_tracks(merged, encounter_time_grid(encounters, settings, scope), scope)
+    return separation_profile(resampled, track_point_counts(merged, encounters, scope), scope)
+
+
+def reconstructed(merged: DataFrame, profile: DataFrame, encounters: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """`encounters` with excerpt sizes, closest approach and decelerations, from merged excerpts and their profile."""
+    keys = [*scope, "encounter_id"]
     per_side = merged.groupBy(*keys).agg(
         F.sum(F.when(F.col("side") == "a", F.col("reports")).otherwise(F.lit(0))).alias("n_a"),
         F.sum(F.when(F.col("side") == "b", F.col("reports")).otherwise(F.lit(0))).alias("n_b"),
         F.min(F.when(F.col("side") == "a", F.col("min_sog_delta"))).alias("min_sog_delta_a"),
         F.min(F.when(F.col("side") == "b", F.col("min_sog_delta"))).alias("min_sog_delta_b"),
     )
-    counts = per_side.select(*keys, ((F.col("n_a") > 1) & (F.col("n_b") > 1)).alias("reconstructable"))
-    grid = encounter_time_grid(encounters, settings, scope)
-    profile = separation_profile(resample_tracks(merged, grid, scope), counts, scope)
     cpa = closest_approach(profile, scope)
     out = encounters.join(per_side, keys, "left").join(cpa, keys, "left")
     interpolated = F.col("cpa_ts").isNotNull()

@@ -51,10 +51,13 @@ def incident_report_from_points(
     box: PairBox | None = None,
     order_keys: Sequence[str] = ("report_id",),
 ) -> DataFrame:
-    """Incidents from track points: course change, pairing, choice, reconstruction."""
-    tracks = course_change(points, settings, order_keys, scope)
+    """Incidents from track points: course change, pairing, choice, reconstruction.
+
+    The ordered pass over all points runs once: pairing and reconstruction read its written result.
+    """
+    tracks = stage(course_change(points, settings, order_keys, scope), "tracks")
     chosen = choose_encounters(verified_encounters(tracks, settings, scope, box), settings, k, scope)
-    return incidents(points, chosen, settings, scope, order_keys)
+    return incidents(tracks, chosen, settings, scope, order_keys)
 
 
 def incident_report(
@@ -67,7 +70,7 @@ def incident_report(
 
     k=1 reconstructs the single closest encounter; k=None every vessel pair's
     closest encounter. No encounter gives an empty result with every column.
-    The typed track points are written once (`stage`), as three passes read them.
+    The typed track points are written once (`stage`), as two passes read them.
     """
     points = stage(track_points(reports, settings), "track_points")
     return incident_report_from_points(points, settings, k, order_keys=order_keys)

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from closequarters.config import DEFAULT, Settings
 from closequarters.functions.geo import utc_day, vessel_label
-from closequarters.operators import cleaning, pairing, reconstruction, validation
+from closequarters.operators import cleaning, collision_course, pairing, reconstruction, validation
 from closequarters.plans import areas as area_plans
+from closequarters.plans import charts
 from closequarters.plans import incidents as incident_plans
 from closequarters.plans import vessels
-from closequarters.plans.storage import output_folder, replace_table, stage, write_checked
+from closequarters.plans.storage import materialize, output_folder, replace_table, stage, write_checked
 from closequarters.sources import report_files
 from closequarters.sources.reports import parse_reports, unique_reports
 from closequarters.sources.tables import read_table
@@ -48,23 +49,20 @@ def _per_pair(spark: SparkSession, folder: str, settings: Settings = DEFAULT) ->
 
 
 def _chosen(spark: SparkSession, folder: str, settings: Settings = DEFAULT):
-    """Track points and the checkpointed closest encounter of every vessel pair."""
-    points = stage(cleaning.track_points(_reports(spark, folder, settings), settings), "track_points")
-    tracks = cleaning.course_change(points, settings)
-    chosen = incident_plans.choose_encounters(pairing.verified_encounters(tracks, settings), settings, k=None)
-    return points, chosen
+    """Written tracks and the written closest encounter of every vessel pair."""
+    tracks = stage(_tracks(spark, folder, settings), "tracks")
+    return tracks, incident_plans.choose_encounters(pairing.verified_encounters(tracks, settings), settings, k=None)
 
 
 def _excerpts(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
-    points, chosen = _chosen(spark, folder, settings)
-    return reconstruction.encounter_tracks(points, chosen, settings)
+    tracks, chosen = _chosen(spark, folder, settings)
+    return reconstruction.encounter_tracks(tracks, chosen, settings)
 
 
-def _profile_parts(spark: SparkSession, folder: str, settings: Settings = DEFAULT):
-    points, chosen = _chosen(spark, folder, settings)
-    excerpts = reconstruction.encounter_tracks(points, chosen, settings)
-    merged = reconstruction.merge_same_time(excerpts)
-    return chosen, excerpts, merged
+def _merged(spark: SparkSession, folder: str, settings: Settings = DEFAULT):
+    """The chosen encounters and their merged excerpts, written once, as later steps read them several times."""
+    tracks, chosen = _chosen(spark, folder, settings)
+    return chosen, materialize(reconstruction.merge_same_time(reconstruction.encounter_tracks(tracks, chosen, settings)))
 
 
 # ---- typing and cleaning -------------------------------------------------------------------------
@@ -215,7 +213,7 @@ def merge_same_time_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_point_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Excerpt sizes per encounter and whether both sides can be interpolated."""
-    chosen, _, merged = _profile_parts(spark, folder)
+    chosen, merged = _merged(spark, folder)
     return reconstruction.track_point_counts(merged, chosen)
 
 
@@ -226,15 +224,13 @@ def encounter_time_grid_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def resample_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Both vessels interpolated onto every encounter's grid."""
-    chosen, _, merged = _profile_parts(spark, folder)
+    chosen, merged = _merged(spark, folder)
     return reconstruction.resample_tracks(merged, reconstruction.encounter_time_grid(chosen))
 
 
 def _profile(spark: SparkSession, folder: str) -> DataFrame:
-    chosen, _, merged = _profile_parts(spark, folder)
-    counts = reconstruction.track_point_counts(merged, chosen)
-    resampled = reconstruction.resample_tracks(merged, reconstruction.encounter_time_grid(chosen))
-    return reconstruction.separation_profile(resampled, counts)
+    chosen, merged = _merged(spark, folder)
+    return reconstruction.excerpt_profile(merged, chosen)
 
 
 def separation_profile_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,8 +266,29 @@ def track_endpoints_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconstruct_encounters_job(spark: SparkSession, folder: str) -> DataFrame:
     """Closest point of approach and deceleration of every encounter."""
-    points, chosen = _chosen(spark, folder)
-    return reconstruction.reconstruct_encounters(points, chosen).select(*reconstruction.RECONSTRUCTION_COLUMNS)
+    tracks, chosen = _chosen(spark, folder)
+    return reconstruction.reconstruct_encounters(tracks, chosen).select(*reconstruction.RECONSTRUCTION_COLUMNS)
+
+
+def encounter_meetings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every meeting of two vessels, reconstructed: pairs that met again later have several."""
+    tracks = stage(_tracks(spark, folder), "tracks")
+    meetings = materialize(pairing.encounter_meetings(pairing.verified_encounters(tracks)))
+    return reconstruction.reconstruct_encounters(tracks, meetings).select(
+        "encounter_id", "mmsi_a", "mmsi_b", "start_ts", "end_ts", "encounter_rows", F.col("ts_a").alias("match_ts"),
+        F.col("sep_m").alias("match_sep_m"), "cpa_ts", "cpa_sep_m", "cpa_lat", "cpa_lon", "interpolated",
+    )
+
+
+def collision_warnings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of ships that would pass within the safety limit if both held course and speed."""
+    return collision_course.collision_warnings(cleaning.downsample_tracks(_tracks(spark, folder)))
+
+
+def incident_chart_data_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One record per encounter with all that its map and separation chart show, written to `output` and read back."""
+    tracks, chosen = _chosen(spark, folder)
+    return write_checked(charts.chart_records(tracks, chosen), output_folder(spark, output, "incident_charts"))
 
 
 # ---- end to end ----------------------------------------------------------------------------------

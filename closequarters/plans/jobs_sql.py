@@ -8,6 +8,8 @@ They serve as checks of the jobs on small tables.
 
 from __future__ import annotations
 
+from math import cos, radians
+
 from closequarters.config import (
     DEFAULT_LENGTH_M, EARTH_RADIUS_M, METRES_PER_DEGREE_LAT, METRES_PER_NM, MMSI_MAX, MMSI_MIN, SOG_MAX, SOG_MIN,
     StudyArea, metres_to_lat_degrees, metres_to_lon_degrees,
@@ -406,6 +408,45 @@ RECONSTRUCT_ENCOUNTERS_SQL = f"""WITH {RECON}
 SELECT encounter_id, mmsi_a, mmsi_b, n_a, n_b, cpa_ts, cpa_sep_m, cpa_lat, cpa_lon, interpolated,
        min_sog_delta_a, min_sog_delta_b
 FROM recon"""
+ENCOUNTER_MEETINGS_SQL = f"""WITH {PAIRED},
+parted AS (
+  SELECT *, CASE WHEN epoch(ts_a) - epoch(lag(ts_a) OVER w) <= 600 THEN 0 ELSE 1 END AS new
+  FROM verified WINDOW w AS (PARTITION BY mmsi_a, mmsi_b ORDER BY ts_a, report_id_a, report_id_b)
+),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY ts_a, report_id_a, report_id_b) AS meeting FROM parted
+),
+meetings AS (
+  SELECT *, min(ts_a) OVER m AS start_ts, max(ts_a) OVER m AS end_ts, count(*) OVER m AS encounter_rows,
+         row_number() OVER (PARTITION BY mmsi_a, mmsi_b, meeting
+                            ORDER BY round(sep_m, 6), ts_a, ts_b, report_id_a, report_id_b) AS rn
+  FROM numbered WINDOW m AS (PARTITION BY mmsi_a, mmsi_b, meeting)
+),
+per_pair AS (SELECT {EID} AS encounter_id, * FROM meetings WHERE rn = 1),{reconstruction_cte()}
+SELECT encounter_id, r.mmsi_a, r.mmsi_b, start_ts, end_ts, encounter_rows, r.ts_a AS match_ts, r.sep_m AS match_sep_m,
+       cpa_ts, cpa_sep_m, cpa_lat, cpa_lon, interpolated
+FROM recon r JOIN per_pair USING (encounter_id)"""
+_PLANE_LON = METRES_PER_DEGREE_LAT * cos(radians(AREA.center_lat))
+COLLISION_WARNINGS_SQL = f"""WITH thinned AS ({DOWNSAMPLE_TRACKS_SQL}),
+moving AS (
+  SELECT *, sog * {METRES_PER_NM!r} / 3600 * sin(radians(cog)) AS east, sog * {METRES_PER_NM!r} / 3600 * cos(radians(cog)) AS north
+  FROM thinned WHERE cog >= 0 AND cog < 360
+),
+pairs AS (
+  SELECT bucket, a.mmsi AS mmsi_a, b.mmsi AS mmsi_b, greatest(a.ts, b.ts) AS warn_ts, a.east - b.east AS vx, a.north - b.north AS vy,
+    (a.lon - b.lon) * {_PLANE_LON!r} + a.east * (epoch(warn_ts) - epoch(a.ts)) - b.east * (epoch(warn_ts) - epoch(b.ts)) AS x,
+    (a.lat - b.lat) * {METRES_PER_DEGREE_LAT!r} + a.north * (epoch(warn_ts) - epoch(a.ts)) - b.north * (epoch(warn_ts) - epoch(b.ts)) AS y
+  FROM moving a JOIN moving b USING (bucket)
+  WHERE a.mmsi < b.mmsi AND a.sog + b.sog >= 14 AND {_hav('a.lat', 'a.lon', 'b.lat', 'b.lon')} <= 3704
+),
+timed AS (
+  SELECT *, CASE WHEN vx * vx + vy * vy = 0 THEN 0.0
+                 ELSE least(600.0, greatest(0.0, -(x * vx + y * vy) / (vx * vx + vy * vy))) END AS seconds_to_cpa
+  FROM pairs
+)
+SELECT bucket, mmsi_a, mmsi_b, warn_ts, sqrt((x + vx * seconds_to_cpa) ** 2 + (y + vy * seconds_to_cpa) ** 2) AS predicted_sep_m,
+       seconds_to_cpa
+FROM timed WHERE predicted_sep_m <= 60"""
 INCIDENT_REPORT_ALL_SQL = f"WITH {RECON} SELECT {INCIDENT_SELECT} FROM recon"
 INCIDENT_REPORT_SQL = f"WITH {PAIRED},{top1_cte()},{reconstruction_cte()} SELECT {INCIDENT_SELECT} FROM recon"
 INCIDENT_REPORT_RADIUS_SQL = (
@@ -498,6 +539,8 @@ def duckdb_statements() -> dict[str, str]:
         "track_extent": TRACK_EXTENT_SQL,
         "track_endpoints": TRACK_ENDPOINTS_SQL,
         "reconstruct_encounters": RECONSTRUCT_ENCOUNTERS_SQL,
+        "encounter_meetings": ENCOUNTER_MEETINGS_SQL,
+        "collision_warnings": COLLISION_WARNINGS_SQL,
         "incident_report": INCIDENT_REPORT_SQL,
         "incident_report_all": INCIDENT_REPORT_ALL_SQL,
         "incident_report_radius": INCIDENT_REPORT_RADIUS_SQL,
