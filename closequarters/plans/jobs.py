@@ -343,7 +343,7 @@ def read_report_folder(
 ) -> DataFrame:
     """Typed reports straight from report files: `files` is a folder or pattern that Spark can read. No file is an error."""
     lines = report_files.require_files(report_files.read_report_lines(spark, files))
-    return report_files.scan_report_files(lines, overrides, settings)
+    return report_files.scan_report_files(lines, overrides, settings).drop("file_path")
 
 
 def scan_report_files_job(spark: SparkSession, folder: str) -> DataFrame:

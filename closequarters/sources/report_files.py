@@ -1,7 +1,8 @@
 """Raw report files: CSV text lines with one of two header variants.
 
 Input is a lines table (file_name, line_no, line) in which line 1 of each file is
-its header. Every file's columns are found by name in its own header, so files
+its header. Lines read from a folder also have a file_path, which tells apart files
+of the same name in different folders. Every file's columns are found by name in its own header, so files
 of both variants (and with extra or reordered columns) can be read together.
 Splitting is quote-aware and runs as JVM regular expressions, not Python.
 """
@@ -53,15 +54,21 @@ def _first_position(fields: Column, names) -> Column:
     return F.coalesce(*pos, F.lit(0)).cast("int")
 
 
+def file_keys(lines: DataFrame) -> list[str]:
+    """The columns that identify a file."""
+    return [c for c in ("file_path", "file_name") if c in lines.columns]
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: header fields and the 1-based position of each needed column (0 if absent)."""
-    hdr = lines.filter(F.col("line_no") == 1).select("file_name", split_fields(F.col("line")).alias("header"))
+    keys = file_keys(lines)
+    hdr = lines.filter(F.col("line_no") == 1).select(*keys, split_fields(F.col("line")).alias("header"))
     cols = {
         "time": _first_position(F.col("header"), TIME_HEADERS),
         "type": _first_position(F.col("header"), TYPE_HEADERS),
         **{k: _first_position(F.col("header"), [v]) for k, v in VALUE_HEADERS.items()},
     }
-    return hdr.select("file_name", "header", *[c.alias(f"_i_{k}") for k, c in cols.items()])
+    return hdr.select(*keys, "header", *[c.alias(f"_i_{k}") for k, c in cols.items()])
 
 
 def _pick(fields: Column, key: str) -> Column:
@@ -75,19 +82,20 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def scan_report_files(lines: DataFrame, overrides: DataFrame | None = None, settings: Settings = DEFAULT) -> DataFrame:
-    """Typed reports from raw file lines, keyed by (file_name, line_no).
+    """Typed reports from raw file lines, keyed by (file_name, line_no), and file_path where the lines have one.
 
     Every value is parsed, defaulted and overridden as for the report table. The
     per-file header table has one row per file and is broadcast within the row
     bound; data lines are never shuffled by file, so a huge file is no hot key.
     """
+    keys = file_keys(lines)
     headers = broadcast_if_small(file_headers(lines).drop("header"), settings.broadcast_max_rows)
-    rows = data_lines(lines).select("file_name", "line_no", split_fields(F.col("line")).alias("_f"))
+    rows = data_lines(lines).select(*keys, "line_no", split_fields(F.col("line")).alias("_f"))
     # Lines of a file whose header is missing stay, without values, so that they show up in validation.
-    j = rows.join(headers, "file_name", "left")
+    j = rows.join(headers, keys, "left")
     f = F.col("_f")
     typed = j.select(
-        "file_name", "line_no",
+        *keys, "line_no",
         *typed_fields(
             _pick(f, "time"), _pick(f, "mmsi"), _pick(f, "lat"), _pick(f, "lon"), _pick(f, "name"), _pick(f, "sog"),
             _pick(f, "heading"), _pick(f, "cog"), _pick(f, "length"), _pick(f, "nav_status"), _pick(f, "type"),
@@ -131,31 +139,32 @@ def missing_columns(lines: DataFrame) -> DataFrame:
     """Files whose header lacks a column the typed report needs, with the missing names."""
     hdr = file_headers(lines)
     needed = {"time": " or ".join(TIME_HEADERS), "type": " or ".join(TYPE_HEADERS), **VALUE_HEADERS}
-    missing = F.filter(
-        F.array(*[F.when(F.col(f"_i_{k}") == 0, F.lit(v)) for k, v in needed.items()]), lambda x: x.isNotNull()
-    )
-    return hdr.select("file_name", missing.alias("missing")).filter(F.size("missing") > 0)
+    return hdr.select(*file_keys(lines), absent(needed).alias("missing")).filter(F.size("missing") > 0)
 
 
-def read_report_lines(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Lines table (file_name, line_no, line) from CSV files on a shared file system.
+def absent(names: dict[str, str]) -> Column:
+    """Of `names` (column key to name to list), those that a row of `file_headers` has no position for, in order."""
+    return F.array_compact(F.array(*[F.when(F.col(f"_i_{key}") == 0, F.lit(name)) for key, name in names.items()]))
+
+
+def read_report_lines(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    """Lines table (file_path, file_name, line_no, line) from CSV files on a shared file system.
 
     Line numbers are exact without ordering a whole file in one task: each input
     split's lines are counted, running totals per file give every split its first
     line number, and rows are numbered inside their split.
     """
-    text = spark.read.text(path_glob).select(
+    text = spark.read.text(files).select(
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    blocks = text.groupBy("_path", "file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_row0"))
-    w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = text.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_row0"))
+    w = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    j = text.join(blocks.select("_path", "_block", "_before", "_row0"), ["_path", "_block"])
+    j = text.join(blocks.select("file_path", "_block", "_before", "_row0"), ["file_path", "_block"])
     return j.select(
-        "file_name", (F.col("_before") + F.col("_row") - F.col("_row0") + 1).cast("bigint").alias("line_no"), "line"
+        "file_path", "file_name", (F.col("_before") + F.col("_row") - F.col("_row0") + 1).cast("bigint").alias("line_no"), "line"
     )
-
