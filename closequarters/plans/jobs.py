@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closequarters.config import DEFAULT, Settings
 from closequarters.functions.geo import utc_day, vessel_label
-from closequarters.operators import cleaning, collision_course, pairing, reconstruction, validation
+from closequarters.operators import cleaning, collision_course, pairing, reconstruction, simplification, validation
 from closequarters.plans import areas as area_plans
 from closequarters.plans import charts
 from closequarters.plans import incidents as incident_plans
@@ -87,6 +87,12 @@ def downsample_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.downsample_tracks(_tracks(spark, folder))
 
 
+def simplify_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The track points that keep every other one within 50 m of its place."""
+    points = cleaning.track_points(_reports(spark, folder))
+    return simplification.simplify_tracks(points)
+
+
 def course_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Track points with a course change of at least the sharp-turn threshold."""
     return cleaning.course_anomalies(_tracks(spark, folder), DEFAULT.pairing.sharp_turn_deg)
