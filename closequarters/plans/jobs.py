@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closequarters.config import DEFAULT, Settings
 from closequarters.functions.geo import utc_day, vessel_label
-from closequarters.operators import cleaning, collision_course, pairing, reconstruction, simplification, validation
+from closequarters.operators import cleaning, collision_course, pairing, reconstruction, risk, simplification, validation
 from closequarters.plans import areas as area_plans
 from closequarters.plans import charts
 from closequarters.plans import incidents as incident_plans
@@ -410,6 +410,12 @@ def encounter_summary_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return pairing.encounter_summary_by_day(tracks, pairing.verified_encounters(tracks))
 
 
+def encounter_rate_map_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic and encounters per map cell, and how often ships met for the traffic there."""
+    tracks = stage(_tracks(spark, folder), "tracks")
+    return risk.encounter_rate_map(tracks, pairing.verified_encounters(tracks))
+
+
 def unique_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """The raw feed with each relayed message once, and the number of its copies."""
     return unique_reports(read_table(spark, folder, "position_reports"))

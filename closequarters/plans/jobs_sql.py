@@ -368,6 +368,18 @@ both_sides AS (
 SELECT mmsi, count(*) AS encounter_rows, count(DISTINCT partner) AS partners, min(sep_m) AS min_sep_m,
        count(*) FILTER (WHERE sharp_turn) AS sharp_turn_rows
 FROM both_sides GROUP BY mmsi"""
+ENCOUNTER_RATE_MAP_SQL = f"""WITH {PAIRED},
+traffic AS (
+  SELECT CAST(floor(lat * 20) AS BIGINT) AS cell_y, CAST(floor(lon * 10) AS BIGINT) AS cell_x, count(DISTINCT mmsi) AS vessels,
+         count(DISTINCT (mmsi, floor(epoch(ts) / 60))) AS vessel_minutes
+  FROM tracks GROUP BY ALL
+),
+met AS (
+  SELECT CAST(floor(lat_a * 20) AS BIGINT) AS cell_y, CAST(floor(lon_a * 10) AS BIGINT) AS cell_x, count(DISTINCT (mmsi_a, mmsi_b)) AS n
+  FROM verified GROUP BY ALL
+)
+SELECT cell_y, cell_x, vessels, vessel_minutes, coalesce(n, 0) AS pairs, coalesce(n, 0) * 60000 / vessel_minutes AS pairs_per_1000_hours
+FROM traffic LEFT JOIN met USING (cell_y, cell_x)"""
 VESSEL_LABELS_SQL = f"""WITH {PER_PAIR}
 SELECT encounter_id,
   CASE WHEN name_a IS NULL OR name_a = '' THEN 'MMSI ' || CAST(mmsi_a AS VARCHAR) ELSE name_a END AS label_a,
@@ -523,6 +535,7 @@ def duckdb_statements() -> dict[str, str]:
         "closest_per_pair": CLOSEST_PER_PAIR_SQL,
         "closest_encounters": CLOSEST_ENCOUNTERS_SQL,
         "vessel_encounter_summary": VESSEL_ENCOUNTER_SUMMARY_SQL,
+        "encounter_rate_map": ENCOUNTER_RATE_MAP_SQL,
         "vessel_labels": VESSEL_LABELS_SQL,
         "encounter_tracks": ENCOUNTER_TRACKS_SQL,
         "ordered_tracks": ORDERED_TRACKS_SQL,
