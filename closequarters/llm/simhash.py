@@ -31,7 +31,7 @@ from closequarters.plans.storage import materialize
 SEED = 42
 SHINGLE_CHUNK = 65_536
 PIVOTS = 12
-TASK_ROWS = 20_000
+TASK_ROWS = 5_000
 ALL_BITS = 2**64 - 1
 
 

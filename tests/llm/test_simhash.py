@@ -47,7 +47,7 @@ def test_documents_equal_all_pairs(spark):
     assert simhash.simhash_groups(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("task_rows", [20_000, 100])
+@pytest.mark.parametrize("task_rows", [5_000, 100])
 def test_links_inside_a_crowded_group(spark, task_rows, monkeypatch):
     """Many fingerprints around one centre: most agree in some parts, not all are linked."""
     monkeypatch.setattr(simhash, "TASK_ROWS", task_rows)
