@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closequarters.config import EARTH_RADIUS_M
+from closequarters.config import EARTH_RADIUS_M, METRES_PER_NM
 
 
 def _col(c) -> Column:
@@ -31,6 +31,11 @@ def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Col
     return F.lit(2.0 * radius_m) * F.asin(F.sqrt(a))
 
 
+def is_jump(distance_m, gap_s, least_m: float = 300.0, most_kn: float = 50.0):
+    """Whether a ship can't have come so far in so short a time; for columns and for plain numbers."""
+    return (distance_m > least_m) & (distance_m > gap_s * most_kn * METRES_PER_NM / 3600)
+
+
 def angle_diff(a, b) -> Column:
     """Smallest difference of two angles in degrees, 0..180; NULL if either is NULL."""
     d = F.abs(_col(a) - _col(b))

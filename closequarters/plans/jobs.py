@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closequarters.config import DEFAULT, Settings
 from closequarters.functions.geo import utc_day, vessel_label
-from closequarters.operators import cleaning, collision_course, pairing, reconstruction, risk, simplification, validation
+from closequarters.operators import cleaning, collision_course, pairing, reconstruction, risk, shared_ids, simplification, trips, validation
 from closequarters.plans import areas as area_plans
 from closequarters.plans import charts
 from closequarters.plans import incidents as incident_plans
@@ -437,3 +437,13 @@ def vessel_register_job(spark: SparkSession, folder: str, output: str | None = N
     """Name, type and length of every vessel, written as a table for later jobs to join; read back."""
     register = vessels.vessel_register(read_table(spark, folder, "position_reports"), read_table(spark, folder, "type_overrides"))
     return write_checked(register, output_folder(spark, output, "vessel_register"))
+
+
+def separate_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Track points with ships that share an id told apart."""
+    return shared_ids.separate_tracks(cleaning.track_points(_reports(spark, folder)))
+
+
+def vessel_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip of every ship, with its start, end and distance."""
+    return trips.vessel_trips(materialize(separate_tracks_job(spark, folder)))

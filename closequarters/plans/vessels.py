@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closequarters.config import DEFAULT, METRES_PER_NM, Settings
-from closequarters.functions.geo import epoch_bucket, haversine_m
+from closequarters.functions.geo import epoch_bucket, haversine_m, is_jump
 from closequarters.functions.parsing import parse_decimal, parse_id, strip
 from closequarters.operators.cleaning import SLICE, valid_mmsi
 from closequarters.operators.sequence import previous_value
@@ -55,7 +55,7 @@ def position_jumps(points: DataFrame, settings: Settings = DEFAULT, least_m: flo
     return (
         compared.withColumn("gap_s", F.unix_seconds("ts") - F.unix_seconds("prev.ts"))
         .withColumn("distance_m", haversine_m("prev.lat", "prev.lon", "lat", "lon"))
-        .where((F.col("distance_m") > least_m) & (F.col("distance_m") > F.col("gap_s") * most_kn * METRES_PER_NM / 3600))
+        .where(is_jump(F.col("distance_m"), F.col("gap_s"), least_m, most_kn))
         .select(
             "report_id", "mmsi", "ts", F.col("prev.report_id").alias("prev_report_id"), F.col("prev.ts").alias("prev_ts"),
             "gap_s", "distance_m", (F.try_divide("distance_m", "gap_s") * 3600 / METRES_PER_NM).alias("implied_kn"),
