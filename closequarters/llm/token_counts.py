@@ -1,9 +1,9 @@
 """Count the tokens of texts with a byte-level BPE tokenizer, mostly by looking up pre-tokens.
 
 A text's tokens are those of its pre-tokens (words with their leading space, numbers, punctuation), which follow
-Zipf's law. A first pass counts pre-tokens inside each task and passes on only the task's most frequent ones; the
-token counts of the overall most frequent ones are then broadcast as a table of bounded size. In the second pass,
-every task looks pre-tokens up there, then in a cache of its own, and runs the tokenizer for the rest.
+Zipf's law. The token counts of those frequent in a small sample are broadcast as a table of bounded size. Every worker
+looks pre-tokens up there, then in a cache that it keeps from task to task, and runs the tokenizer for the rest. So texts
+are read once and nothing is shuffled; the sample decides how soon the workers are fast, never a count.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FREQUENT = 50_000
-TASK_COUNTER = 400_000
+SAMPLE_TEXTS, SAMPLE_LENGTH = 2_000, 20_000
 WORKER_CACHE = 400_000
 # How byte-level BPE tokenizers cut a text into pre-tokens.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -37,20 +37,11 @@ def load(definition: str):
 
 
 def frequent_pre_tokens(texts: DataFrame, text: str) -> list[str]:
-    """The most frequent pre-tokens of all texts; each task passes on at most FREQUENT of them."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, seen = regex.compile(PRE_TOKENS).findall, Counter()
-        for batch in batches:
-            for value in batch.column(0):
-                seen.update(find(value.as_py() or ""))
-                if len(seen) > TASK_COUNTER:
-                    seen = Counter(dict(seen.most_common(TASK_COUNTER // 2)))
-        top = [(token, n) for token, n in seen.most_common(FREQUENT) if n > 1 and len(token) < 100]
-        yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["token", "n"])
-
-    counted = texts.select(text).mapInArrow(count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    return [row.token for row in counted.orderBy(F.desc("n"), "token").limit(FREQUENT).collect()]
+    """The most frequent pre-tokens of a bounded sample: the first SAMPLE_TEXTS of at most SAMPLE_LENGTH characters."""
+    find, seen = regex.compile(PRE_TOKENS).findall, Counter()
+    for row in texts.select(F.col(text).alias("text")).where(F.length("text") <= SAMPLE_LENGTH).take(SAMPLE_TEXTS):
+        seen.update(find(row.text))
+    return [token for token, n in seen.most_common(FREQUENT) if n > 1 and len(token) < 100]
 
 
 def token_counter(definition: str, frequent: dict[str, int]) -> Callable[[str], int]:
@@ -82,6 +73,16 @@ def token_counter(definition: str, frequent: dict[str, int]) -> Callable[[str],
     return count
 
 
+COUNTERS: dict[str, Callable[[str], int]] = {}  # by tokenizer definition, for all tasks of this worker
+
+
+def worker_counter(definition: str, frequent: dict[str, int]) -> Callable[[str], int]:
+    if definition not in COUNTERS:
+        COUNTERS.clear()
+        COUNTERS[definition] = token_counter(definition, frequent)
+    return COUNTERS[definition]
+
+
 def count_tokens(docs: DataFrame, definition: str, text: str = "text", out: str = "n_tokens") -> DataFrame:
     """`docs` with `out`, the tokens of the whole text, without added special tokens; a null text has none.
 
@@ -92,7 +93,7 @@ def count_tokens(docs: DataFrame, definition: str, text: str = "text", out: str
     shared = docs.sparkSession.sparkContext.broadcast((definition, frequent))
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = token_counter(*shared.value)
+        tokens = worker_counter(*shared.value)
         for batch in batches:
             yield pa.array([tokens(value.as_py() or "") for value in batch], pa.int64())
 
