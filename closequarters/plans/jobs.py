@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from closequarters.config import DEFAULT, Settings
 from closequarters.functions.geo import utc_day, vessel_label
-from closequarters.operators import cleaning, collision_course, pairing, reconstruction, risk, shared_ids, simplification, trips, validation
+from closequarters.operators import (
+    aftermath, cleaning, collision_course, convoys, pairing, reconstruction, risk, shared_ids, simplification, trips, validation,
+)
 from closequarters.plans import areas as area_plans
 from closequarters.plans import charts
 from closequarters.plans import incidents as incident_plans
@@ -447,3 +449,16 @@ def separate_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
 def vessel_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip of every ship, with its start, end and distance."""
     return trips.vessel_trips(materialize(separate_tracks_job(spark, folder)))
+
+
+def collision_aftermath_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What both ships of every pair's closest encounter did in the hour after it."""
+    reports = stage(_reports(spark, folder), "reports")
+    tracks = stage(cleaning.clean_tracks(reports), "tracks")
+    return aftermath.collision_aftermath(pairing.closest_per_pair(pairing.verified_encounters(tracks)), reports)
+
+
+def sailing_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ships that sail side by side for ten minutes or more, with the encounter rows that this explains."""
+    tracks = stage(_tracks(spark, folder), "tracks")
+    return convoys.sailing_together(tracks, pairing.verified_encounters(tracks))
