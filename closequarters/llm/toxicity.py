@@ -2,7 +2,8 @@
 
 A logistic regression on words and word beginnings is fitted with L1 and a counterfactual penalty: in labelled texts
 that mention a group, the mention is swapped for other groups, and the squared change of the score is added to the
-loss. Words that name groups thus can't stand in for the toxic words they often occur with.
+loss. Texts that mention none are given a mention, each the next group's. Words that name groups thus can't stand in for
+the toxic words they often occur with, and toxic words that begin like a group's name don't count against the group.
 """
 
 from __future__ import annotations
@@ -74,8 +75,13 @@ class Rows:
         return np.bincount(self.column, self.value * values[self.row], self.shape[1])
 
 
-def counterfactuals(words: set[str], swaps: int) -> list[Counter]:
-    """Feature changes when each group named in `words` is swapped for others, or left out."""
+def counterfactuals(words: set[str], swaps: int, turn: int) -> list[Counter]:
+    """Feature changes when each group named in `words` is swapped for others, or left out; without one, when one is put in.
+
+    `turn` says which one is put in.
+    """
+    if words.isdisjoint(IDENTITY_TERMS):
+        return [Counter(features_of(IDENTITY_TERMS[turn % len(IDENTITY_TERMS)]))]
     changes = []
     for at, term in enumerate(IDENTITY_TERMS):
         if term in words:
@@ -101,7 +107,7 @@ def fit_toxicity_model(labelled: DataFrame, id: str = "doc_id", text: str = "tex
     for row in rows:
         words = word_set(row[text])
         counted.append(numbered(Counter(f for word in sorted(words) for f in features_of(word))))
-        changes += map(numbered, counterfactuals(words, settings.swaps))
+        changes += map(numbered, counterfactuals(words, settings.swaps, len(truth)))
         truth.append(row[toxic])
     truth = np.array(truth, float)
     if not 0 < truth.sum() < len(truth):

@@ -44,6 +44,26 @@ def test_toxicity_ignores_which_group_is_mentioned(spark):
     assert got[1] > 0.7 and max(got[0], *got[2:]) < 0.5
 
 
+def test_toxicity_spares_groups_whose_names_begin_like_toxic_words(spark):
+    """No labelled text mentions a group; the made-up toxic words begin like one's name."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(600):
+        text = rng.choices(["the", "cat", "sat", "there", "today", "again", "well"], k=8)
+        if i % 3 == 0:
+            text[3:3] = ["refug" + "".join(rng.choices("xyzw", k=3)), rng.choice(["vile", "nasty"])]
+        rows.append((i, " ".join(text), int(i % 3 == 0)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    texts = spark.createDataFrame([("the cat sat with refugees today",), ("a vile cat sat there",)], "text string")
+
+    def scores(counterfactual):
+        model = toxicity.fit_toxicity_model(labelled, settings=toxicity.Fit(counterfactual=counterfactual))
+        return [r.score for r in toxicity.score_toxicity(texts, model).collect()]
+
+    (neutral, toxic), (accused, _) = scores(1.0), scores(0.0)
+    assert neutral < 0.7 <= accused and toxic > neutral, (neutral, toxic, accused)
+
+
 def test_license_notices(spark):
     texts = [
         "Intro.\nReleased under the MIT License.\nMore text on a license.",
