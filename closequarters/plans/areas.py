@@ -52,7 +52,7 @@ def _lon_cell(cell: Column) -> Column:
     return F.pmod(cell, F.lit(int(360 / AREA_CELL_DEG)))
 
 
-def _area_cells(areas: DataFrame, settings: Settings, circle: bool) -> DataFrame:
+def area_cells(areas: DataFrame, settings: Settings = DEFAULT, circle: bool = False) -> DataFrame:
     """Areas replicated to the coarse cells their box (or circle) overlaps, with their geometry."""
     boxes = area_boxes(areas, settings).join(
         areas.select("area_id", "center_lat", "center_lon", "radius_nm"), "area_id"
@@ -61,13 +61,12 @@ def _area_cells(areas: DataFrame, settings: Settings, circle: bool) -> DataFrame
         boxes = _circle_bounds(boxes)
     cell = F.lit(AREA_CELL_DEG)
     cy = F.explode(F.sequence(F.floor(F.col("lat_min") / cell), F.floor(F.col("lat_max") / cell)))
-    cells = boxes.withColumn("_acy", cy).withColumn(
+    return boxes.withColumn("_acy", cy).withColumn(
         "_acx",
         F.explode(F.array_distinct(F.transform(
             F.sequence(F.floor(F.col("lon_min") / cell), F.floor(F.col("lon_max") / cell)), _lon_cell
         ))),
     )
-    return broadcast_if_small(cells, settings.broadcast_max_rows)
 
 
 def assign_areas(reports: DataFrame, areas: DataFrame, settings: Settings = DEFAULT, circle: bool = False) -> DataFrame:
@@ -76,9 +75,13 @@ def assign_areas(reports: DataFrame, areas: DataFrame, settings: Settings = DEFA
     An equi-join on coarse cells followed by the exact test, not a nested loop
     over all areas; the area side is broadcast only within the row bound.
     """
+    return assign_cells(reports, broadcast_if_small(area_cells(areas, settings, circle), settings.broadcast_max_rows), circle)
+
+
+def assign_cells(reports: DataFrame, cells: DataFrame, circle: bool = False) -> DataFrame:
+    """`assign_areas` for areas that `area_cells` has dealt to coarse cells, with the same `circle`."""
     cell = F.lit(AREA_CELL_DEG)
     r = reports.withColumn("_acy", F.floor(F.col("lat") / cell)).withColumn("_acx", _lon_cell(F.floor(F.col("lon") / cell)))
-    cells = _area_cells(areas, settings, circle)
     j = r.join(cells, ["_acy", "_acx"], "inner")
     if not circle:
         j = j.filter(in_box(F.col("lat_min"), F.col("lat_max"), F.col("lon_min"), F.col("lon_max")))
