@@ -105,22 +105,47 @@ def _in_box() -> Column:
     return near & (F.abs(F.col("p_lon") - F.col("q_lon")) <= F.col("p__lon_thr"))
 
 
-def nearby_reports(tracks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def _ahead(vessels: DataFrame, lat_m: float, lon_m: float, minutes: int) -> DataFrame:
+    """Each row in its own cell and in those cells north and east of it, up to the north-west, that its reports reach."""
+    north = F.floor((F.col("_north") + lat_m) / (2 * lat_m)) - F.col("_cy")
+    east = F.floor((F.col("_east") + lon_m) / (2 * lon_m)) - F.col("_cx")
+    west = F.floor((F.col("_west") - lon_m) / (2 * lon_m)) - F.col("_cx")
+    cells = vessels.withColumn("_dy", F.explode(F.sequence(F.lit(0), north)))
+    cells = cells.withColumn("_dx", F.explode(F.sequence(F.when(F.col("_dy") == 0, 0).otherwise(west), east)))
+    return cells.withColumn("_db", F.explode(F.sequence(F.lit(-minutes), F.lit(minutes)))).select(
+        "bucket", "mmsi", "reports", ((F.col("_dy") == 0) & (F.col("_dx") == 0)).alias("_own"), (F.col("bucket") + F.col("_db")).alias("_kb"),
+        (F.col("_cy") + F.col("_dy")).alias("_ky"), (F.col("_cx") + F.col("_dx")).alias("_kx"),
+    )
+
+
+def nearby_reports(tracks: DataFrame, settings: Settings = DEFAULT, columns: Sequence[str] = SIDE_COLUMNS) -> DataFrame:
     """All pairs of track points of two vessels in one minute within the pair box, lower id as side a, with `bucket`.
 
-    Vessels meet first, with one row per minute and cell they were in; only the reports of vessels that met are
-    compared. A vessel's own reports never are, however many it sends. `tracks` is read four times: write it first.
+    Vessels meet, with all reports that they sent in one minute and cell; the pairs of their reports are formed where
+    they meet, so that only reports are shuffled, never pairs, however crowded the sea is. A vessel's own reports are
+    never compared, however many it sends. Both sides have `columns`. `tracks` is read twice: write it first.
     """
-    df = _prepare(tracks, PairBox.around(settings), settings.pairing, ())
-    place = ["bucket", "_cy", "_cx", "mmsi"]
-    present = df.select(*place).distinct()
-    p, q = _renamed(_around(present, settings.pairing.bucket_tolerance), "p_"), _renamed(present, "q_")
-    met = p.join(q, _same_cell() & (F.col("p_mmsi") < F.col("q_mmsi"))).select(*[s + c for s in ("p_", "q_") for c in place])
-    reports = met.join(_renamed(df, "p_"), ["p_" + c for c in place]).join(_renamed(df, "q_"), ["q_" + c for c in place])
-    return reports.where(_in_box()).select(
-        *[F.col(f"p_{c}").alias(f"{c}_a") for c in SIDE_COLUMNS],
-        *[F.col(f"q_{c}").alias(f"{c}_b") for c in SIDE_COLUMNS],
-        F.col("p_bucket").alias("bucket"),
+    rules = settings.pairing
+    lat_thr, lon_thr = metres_to_lat_degrees(rules.pair_box_m), metres_to_lon_degrees(rules.pair_box_m, settings.area.center_lat)
+    # Cells are twice as wide as the pair box reaches, so that most reports are near few borders.
+    lat_m, lon_m = lat_thr * CELL_FACTOR, lon_thr * CELL_FACTOR
+    place = [epoch_bucket("ts", rules.bucket_s).alias("bucket"), F.floor(F.col("lat") / (2 * lat_m)).alias("_cy"), F.floor(F.col("lon") / (2 * lon_m)).alias("_cx")]
+    carried = dict.fromkeys([*columns, "lat", "lon"])
+    vessels = tracks.groupBy(*place, "mmsi").agg(
+        F.collect_list(F.struct(*[c for c in carried if c != "mmsi"])).alias("reports"),
+        F.max("lat").alias("_north"), F.max("lon").alias("_east"), F.min("lon").alias("_west"),
+    )
+    p, q = _renamed(_ahead(vessels, lat_m, lon_m, rules.bucket_tolerance), "p_"), _renamed(vessels, "q_")
+    # Vessels of one cell meet twice, those of two cells once.
+    met = p.join(q, _same_cell() & (F.col("p_mmsi") != F.col("q_mmsi")) & (~F.col("p__own") | (F.col("p_mmsi") < F.col("q_mmsi"))))
+    swap = F.col("p_mmsi") > F.col("q_mmsi")
+    sides = [F.when(swap, F.col(f"q_{c}")).otherwise(F.col(f"p_{c}")).alias(f"{c}_a") for c in ("mmsi", "reports", "bucket")]
+    sides += [F.when(swap, F.col(f"p_{c}")).otherwise(F.col(f"q_{c}")).alias(f"{c}_b") for c in ("mmsi", "reports")]
+    pairs = met.select(*sides).withColumn("a", F.explode("reports_a")).withColumn("b", F.explode("reports_b"))
+    near = (F.abs(F.col("a.lat") - F.col("b.lat")) <= lat_thr) & (F.abs(F.col("a.lon") - F.col("b.lon")) <= lon_thr)
+    return pairs.where(near).select(
+        *[F.col(f"mmsi_{s}" if c == "mmsi" else f"{s}.{c}").alias(f"{c}_{s}") for s in ("a", "b") for c in columns],
+        F.col("bucket_a").alias("bucket"),
     )
 
 
@@ -207,7 +232,7 @@ def report_pairs(
 
 def proximity_pairs(tracks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """All pairs of reports of two vessels in one minute within the pair box."""
-    pairs = nearby_reports(tracks, settings)
+    pairs = nearby_reports(tracks, settings, ["report_id", "mmsi"])
     return pairs.select("report_id_a", "report_id_b", "mmsi_a", "mmsi_b", "bucket")
 
 

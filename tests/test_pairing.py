@@ -1,11 +1,12 @@
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from closequarters.config import DEFAULT, metres_to_lat_degrees, metres_to_lon_degrees
 from closequarters.functions.geo import epoch_bucket
-from closequarters.operators.cleaning import clean_tracks
+from closequarters.operators.cleaning import clean_tracks, track_points
 from closequarters.operators.pairing import (
     closest_encounters, closest_per_pair, encounter_candidates, hull_clearance, proximity_pairs, verified_encounters,
 )
@@ -47,6 +48,20 @@ def test_every_report_pair_appears_once(spark, smallest):
     assert pairs.groupBy("report_id_a", "report_id_b").count().filter("count > 1").count() == 0
 
 
+@pytest.mark.parametrize("tolerance", [0, 1])
+def test_crowd_around_cell_borders_pairs_as_by_brute_force(spark, tolerance):
+    rng = random.Random(3)
+    rows = [report(i, rng.randrange(0, 150), mmsi=str(219000001 + rng.randrange(25)), lat=55.2 + rng.random() * 0.02, lon=14.2 + rng.random() * 0.03)
+            for i in range(600)]
+    points = track_points(parse_reports(raw_reports(spark, rows), overrides(spark)))
+    got = sorted(map(tuple, proximity_pairs(points, DEFAULT.with_pairing(bucket_tolerance=tolerance)).collect()))
+    lat_m, lon_m = metres_to_lat_degrees(300.0), metres_to_lon_degrees(300.0, DEFAULT.area.center_lat)
+    seen = [(p.report_id, p.mmsi, p.lat, p.lon, p.b) for p in points.select("*", epoch_bucket("ts", 60).alias("b")).collect()]
+    want = sorted((a[0], b[0], a[1], b[1], a[4]) for a in seen for b in seen if a[1] < b[1] and abs(a[4] - b[4]) <= tolerance
+                  and abs(a[2] - b[2]) <= lat_m and abs(a[3] - b[3]) <= lon_m)
+    assert got == want and len(got) > 100
+
+
 def _meeting(spark, a_type="Cargo", b_type="Tug", a_heading=0, b_heading=90, a_sog=8.0, b_sog=8.0, dlat=0.0001,
              a_len=100, b_len=20, a_mmsi="219000001", b_mmsi="219000002"):
     rows = [
