@@ -276,7 +276,7 @@ def verified_encounters(tracks: DataFrame, settings: Settings = DEFAULT, scope:
 
 def close_contacts(tracks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Any two vessels' reports in one minute within hull clearance, whatever their type or motion."""
-    pairs = nearby_reports(tracks, settings)
+    pairs = nearby_reports(tracks, settings, ["report_id", "mmsi", "ts", "lat", "lon", "length_m"])
     kept = hull_clearance(pairs, settings.pairing.hull_margin_m)
     return kept.select("report_id_a", "report_id_b", "mmsi_a", "mmsi_b", "ts_a", "ts_b", "sep_m")
 
