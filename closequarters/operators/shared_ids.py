@@ -130,14 +130,15 @@ def separate_tracks(points: DataFrame, settings: Settings = DEFAULT, silence_s:
     A report continues the nearest track of its id that was heard of in the last `silence_s` seconds and from which it is
     no jump (ties: the one heard of last). If there is none, it starts a track.
     """
-    seen = points.select("report_id", "mmsi", "ts", "lat", "lon", "sog", "cog")
+    # Written once, as cutting reads it twice: the points may come straight from raw text.
+    seen = materialize(points.select("report_id", "mmsi", "ts", "lat", "lon", "sog", "cog"))
     cut = materialize(runs(seen, ["mmsi"], silence_s, "run", settings))
     jumps = is_jump(haversine_m("before.lat", "before.lon", "lat", "lon"), F.unix_seconds("ts") - F.col("before.s"))
     tangled = cut.where(jumps).select("run").distinct()
     slices = cut.join(tangled, "run", "left_semi").select(
         "run", epoch_bucket("ts", settings.track_chunk_s).alias("slice"), "report_id", F.unix_seconds("ts").alias("s"), "lat", "lon"
     )
-    tracks = cut.join(untangle(slices, silence_s), "report_id", "left").withColumn("track_id", F.coalesce("track_id", "run"))
+    tracks = cut.join(untangle(slices, silence_s), "report_id", "left").select(*seen.columns, F.coalesce("track_id", "run").alias("track_id"))
     return course_change(materialize(tracks), settings, scope=["track_id"]).select(
         "report_id", "mmsi", "track_id", "ts", "lat", "lon", "sog", "cog", "cog_delta"
     )
