@@ -448,7 +448,7 @@ def separate_tracks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def vessel_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip of every ship, with its start, end and distance."""
-    return trips.vessel_trips(materialize(separate_tracks_job(spark, folder)))
+    return trips.vessel_trips(materialize(separate_tracks_job(spark, folder).select(*trips.TRIP_INPUT, "sog")))
 
 
 def collision_aftermath_job(spark: SparkSession, folder: str) -> DataFrame:
