@@ -111,3 +111,15 @@ def test_closest_choices_agree(spark, smallest):
     per_pair = closest_per_pair(verified).orderBy(F.round("sep_m", 6), "mmsi_a", "mmsi_b").first()
     assert best["encounter_id"] == per_pair["encounter_id"]
     assert per_pair["sep_m"] == verified.agg(F.min("sep_m")).first()[0]
+
+
+def test_a_report_is_looked_for_in_at_most_four_cells(spark):
+    """Positions all over a few cells, more than one of them on a border."""
+    from closequarters.operators.pairing import _around
+
+    place = spark.range(400).select(
+        "id", (55 + F.floor(F.col("id") / 20) * 0.0007).alias("lat"), (14 + F.col("id") % 20 * 0.0013).alias("lon"),
+        F.lit(0.0027).alias("_lat_thr"), F.lit(0.0047).alias("_lon_thr"), F.lit(7).alias("bucket"),
+    )
+    copies = [row["count"] for row in _around(place, 0).groupBy("id").count().collect()]
+    assert len(copies) == 400 and max(copies) <= 4
