@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closequarters.config import DEFAULT, Settings
-from closequarters.sources.reports import resolve_vessel_type, typed_fields
+from closequarters.sources.reports import forced_types, typed_fields, with_forced_types
 from closequarters.sources.tables import broadcast_if_small
 
 # One CSV field after a comma: a double-quoted field (doubled quotes inside; an
@@ -59,16 +59,25 @@ def file_keys(lines: DataFrame) -> list[str]:
     return [c for c in ("file_path", "file_name") if c in lines.columns]
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: header fields and the 1-based position of each needed column (0 if absent)."""
-    keys = file_keys(lines)
-    hdr = lines.filter(F.col("line_no") == 1).select(*keys, split_fields(F.col("line")).alias("header"))
+def _position_columns() -> list[Column]:
+    """Of a row with a `header`: the 1-based position of each needed column (0 if absent)."""
     cols = {
         "time": _first_position(F.col("header"), TIME_HEADERS),
         "type": _first_position(F.col("header"), TYPE_HEADERS),
         **{k: _first_position(F.col("header"), [v]) for k, v in VALUE_HEADERS.items()},
     }
-    return hdr.select(*keys, "header", *[c.alias(f"_i_{k}") for k, c in cols.items()])
+    return [c.alias(f"_i_{k}") for k, c in cols.items()]
+
+
+def _headers(lines: DataFrame, fields: Column, positions: list[Column]) -> DataFrame:
+    keys = file_keys(lines)
+    hdr = lines.filter(F.col("line_no") == 1).select(*keys, fields.alias("header"))
+    return hdr.select(*keys, "header", *positions)
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Per file: header fields and the 1-based position of each needed column (0 if absent)."""
+    return _headers(lines, split_fields(F.col("line")), _position_columns())
 
 
 def _pick(fields: Column, key: str) -> Column:
@@ -81,6 +90,32 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
 
 
+class ReportFileScan:
+    """Types the lines of report files, as `scan_report_files` does.
+
+    What does not depend on the lines is prepared once: the column expressions and
+    the override table with its size. So a stream can scan many small batches.
+    """
+
+    def __init__(self, overrides: DataFrame | None = None, settings: Settings = DEFAULT):
+        self.settings = settings
+        self.forced = None if overrides is None else forced_types(overrides, settings)
+        self.fields = split_fields(F.col("line"))
+        self.positions = _position_columns()
+        f = F.col("_f")
+        self.typed = typed_fields(
+            _pick(f, "time"), _pick(f, "mmsi"), _pick(f, "lat"), _pick(f, "lon"), _pick(f, "name"), _pick(f, "sog"),
+            _pick(f, "heading"), _pick(f, "cog"), _pick(f, "length"), _pick(f, "nav_status"), _pick(f, "type"),
+        )
+
+    def __call__(self, lines: DataFrame) -> DataFrame:
+        keys = file_keys(lines)
+        headers = broadcast_if_small(_headers(lines, self.fields, self.positions).drop("header"), self.settings.broadcast_max_rows)
+        rows = data_lines(lines).select(*keys, "line_no", self.fields.alias("_f"))
+        # Lines of a file whose header is missing stay, without values, so that they show up in validation.
+        return with_forced_types(rows.join(headers, keys, "left").select(*keys, "line_no", *self.typed), self.forced)
+
+
 def scan_report_files(lines: DataFrame, overrides: DataFrame | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Typed reports from raw file lines, keyed by (file_name, line_no), and file_path where the lines have one.
 
@@ -88,20 +123,7 @@ def scan_report_files(lines: DataFrame, overrides: DataFrame | None = None, sett
     per-file header table has one row per file and is broadcast within the row
     bound; data lines are never shuffled by file, so a huge file is no hot key.
     """
-    keys = file_keys(lines)
-    headers = broadcast_if_small(file_headers(lines).drop("header"), settings.broadcast_max_rows)
-    rows = data_lines(lines).select(*keys, "line_no", split_fields(F.col("line")).alias("_f"))
-    # Lines of a file whose header is missing stay, without values, so that they show up in validation.
-    j = rows.join(headers, keys, "left")
-    f = F.col("_f")
-    typed = j.select(
-        *keys, "line_no",
-        *typed_fields(
-            _pick(f, "time"), _pick(f, "mmsi"), _pick(f, "lat"), _pick(f, "lon"), _pick(f, "name"), _pick(f, "sog"),
-            _pick(f, "heading"), _pick(f, "cog"), _pick(f, "length"), _pick(f, "nav_status"), _pick(f, "type"),
-        ),
-    )
-    return resolve_vessel_type(typed, overrides, settings)
+    return ReportFileScan(overrides, settings)(lines)
 
 
 def require_files(lines: DataFrame) -> DataFrame:

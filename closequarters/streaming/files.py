@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from closequarters.config import DEFAULT, Settings
-from closequarters.sources.report_files import FILE_REPORT_COLUMNS, scan_report_files
+from closequarters.sources.report_files import FILE_REPORT_COLUMNS, ReportFileScan
 from closequarters.streaming.tables import read_appended, write_batch
 
 
@@ -23,15 +23,13 @@ class ReportFileStream:
 
     def __init__(self, spark: SparkSession, lines_schema, overrides: DataFrame | None, out: str,
                  settings: Settings = DEFAULT):
-        self.overrides = overrides
-        self.settings = settings
+        self.scan = ReportFileScan(overrides, settings)
         self.path = os.path.join(out, "reports")
         empty = spark.createDataFrame([], lines_schema)
-        self.schema = scan_report_files(empty, overrides, settings).select(*FILE_REPORT_COLUMNS).schema
+        self.schema = self.scan(empty).select(*FILE_REPORT_COLUMNS).schema
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        typed = scan_report_files(lines, self.overrides, self.settings).select(*FILE_REPORT_COLUMNS)
-        write_batch(typed, self.path, batch_id)
+        write_batch(self.scan(lines).select(*FILE_REPORT_COLUMNS), self.path, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The reports table: one row per data line of every file read so far."""
